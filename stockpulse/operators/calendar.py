@@ -35,7 +35,7 @@ def calendar_build(spark: SparkSession, start: str | dt.date = "2014-01-01",
         return spark.createDataFrame([], DIM_DATE_SCHEMA)
     if (hi - lo).days + 1 > MAX_CALENDAR_DAYS:
         raise ValueError(f"calendar range {lo}..{hi} exceeds {MAX_CALENDAR_DAYS} days")
-    days = spark.range(1).select(
+    days = spark.range(0, 1, 1, 1).select(
         F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))).alias("full_date")
     )
     d = F.col("full_date")

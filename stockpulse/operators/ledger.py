@@ -70,22 +70,39 @@ def movements(receipts_daily: DataFrame, sales_daily: DataFrame) -> DataFrame:
         sales_daily.select("product_id", "movement_date", zero.alias("qty_in"), "qty_out"))
 
 
-def grid_days(calendar: DataFrame, moves: DataFrame) -> DataFrame:
+def movement_bounds(receipts: DataFrame, sales: DataFrame) -> DataFrame:
+    """First and last movement day over all receipts and sales, whatever their product.
+
+    Repeated deliveries cannot move a minimum or maximum, so this reads the
+    date columns straight from the facts: a partial aggregate per task and a
+    one-row result, independent of the de-duplicating shuffles.
+    """
+    r = receipts.agg(F.min("receipt_date").alias("lo"), F.max("receipt_date").alias("hi"))
+    s = sales.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+    both = r.unionByName(s)
+    return both.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def grid_days(calendar: DataFrame, bounds: DataFrame) -> DataFrame:
     """Calendar days from the first to the last movement overall, numbered from 1.
 
-    Columns: day_idx, full_date, date_key, n_days. The bounds are one global
-    min/max (a single row); the result is bounded by the calendar's length,
-    which is why it can be broadcast and numbered in one task.
+    Columns: day_idx, full_date, date_key, prev_date (the grid day before),
+    n_days, last_date. ``bounds`` is a one-row (lo, hi) DataFrame. The result
+    is bounded by the calendar's length, which is why it is numbered in a
+    single task and broadcast.
     """
-    bounds = moves.agg(F.min("movement_date").alias("lo"), F.max("movement_date").alias("hi"))
     days = (calendar.select("full_date", "date_key")
             .crossJoin(F.broadcast(bounds))
-            .where(F.col("full_date").between(F.col("lo"), F.col("hi"))))
-    whole = Window.orderBy("full_date")
+            .where(F.col("full_date").between(F.col("lo"), F.col("hi")))
+            .coalesce(1))
+    order = Window.orderBy("full_date")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return days.select(
-        F.row_number().over(whole).alias("day_idx"),
+        F.row_number().over(order).alias("day_idx"),
         "full_date", "date_key",
-        F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))).alias("n_days"),
+        F.lag("full_date").over(order).alias("prev_date"),
+        F.count(F.lit(1)).over(whole).alias("n_days"),
+        F.max("full_date").over(whole).alias("last_date"),
     )
 
 
@@ -183,51 +200,47 @@ def stockout(cum_in: str = "cum_in", cum_out: str = "cum_out", on_hand: str = "o
 
 
 def build_ledger(products: DataFrame, receipts_daily: DataFrame, sales_daily: DataFrame,
-                 calendar: DataFrame) -> StockLedger:
+                 calendar: DataFrame, bounds: DataFrame) -> StockLedger:
     """Stock intervals for ``products`` (one ``product_id`` column) from daily movements.
 
     Product ids are compared exactly as given, so callers pick trimmed or
     stored ids by what they pass in. Movements of unknown products, on days
     outside the grid or with NULL dates never enter a balance; a NULL
-    quantity counts as 0. Bounds come from all movements, whatever their
-    product.
+    quantity counts as 0. ``bounds`` (see :func:`movement_bounds`) spans all
+    movements, whatever their product.
     """
-    moves = movements(receipts_daily, sales_daily)
-    grid = grid_days(calendar, moves)
+    grid = grid_days(calendar, bounds)
+    day = F.broadcast(grid.select(F.col("full_date").alias("movement_date"), "day_idx", "prev_date",
+                                  "n_days", "last_date"))
     ids = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     zero = F.lit(0).cast("bigint")
-    seeds = ids.crossJoin(F.broadcast(grid.where(F.col("day_idx") == 1).select("day_idx"))).select(
-        "product_id", "day_idx", zero.alias("qty_in"), zero.alias("qty_out"))
-    on_grid = F.broadcast(grid.select(F.col("full_date").alias("movement_date"), "day_idx"))
-    moved = (moves.join(on_grid, "movement_date")
+    first = day.where(F.col("day_idx") == 1)
+    seeds = ids.crossJoin(first).select("product_id", "movement_date", "day_idx", "prev_date", "n_days",
+                                        "last_date", zero.alias("qty_in"), zero.alias("qty_out"))
+    moved = (movements(receipts_daily, sales_daily)
+             .join(day, "movement_date")
              .join(ids, "product_id", "left_semi")
-             .select("product_id", "day_idx", "qty_in", "qty_out"))
+             .select(*seeds.columns))
     daily = (seeds.unionByName(moved)
              .repartition("product_id")
-             .groupBy("product_id", "day_idx")
+             .groupBy("product_id", "day_idx", "movement_date", "prev_date", "n_days", "last_date")
              .agg(F.sum(F.coalesce("qty_in", zero)).alias("d_in"),
                   F.sum(F.coalesce("qty_out", zero)).alias("d_out")))
     changes = daily.where((F.col("day_idx") == 1) | (F.col("d_in") != 0) | (F.col("d_out") != 0))
     w = Window.partitionBy("product_id").orderBy("day_idx")
     running = w.rowsBetween(*_UNBOUNDED_TO_HERE)
-    n_days = F.broadcast(grid.where(F.col("day_idx") == 1).select("n_days"))
     iv = changes.select(
-        "product_id",
-        F.col("day_idx").alias("from_idx"),
+        "product_id", F.col("day_idx").alias("from_idx"), F.col("movement_date").alias("valid_from"),
+        F.coalesce(F.lead("day_idx").over(w) - 1, F.col("n_days")).alias("to_idx"),
+        F.coalesce(F.lead("prev_date").over(w), F.col("last_date")).alias("valid_to"),
         F.sum("d_in").over(running).alias("cum_in"),
         F.sum("d_out").over(running).alias("cum_out"),
-        F.lead("day_idx").over(w).alias("next_idx"),
-    ).crossJoin(n_days)
+        "n_days",
+    )
     iv = iv.select(
-        "product_id", "from_idx",
-        F.coalesce(F.col("next_idx") - 1, F.col("n_days")).alias("to_idx"),
-        "cum_in", "cum_out", (F.col("cum_in") - F.col("cum_out")).alias("on_hand"), "n_days")
-    start = F.broadcast(grid.select(F.col("day_idx").alias("from_idx"), F.col("full_date").alias("valid_from")))
-    end = F.broadcast(grid.select(F.col("day_idx").alias("to_idx"), F.col("full_date").alias("valid_to")))
-    iv = iv.join(start, "from_idx").join(end, "to_idx").select(
         "product_id", "from_idx", "to_idx", "valid_from", "valid_to",
         (F.col("to_idx") - F.col("from_idx") + 1).cast("bigint").alias("days"),
-        "cum_in", "cum_out", "on_hand", "n_days")
+        "cum_in", "cum_out", (F.col("cum_in") - F.col("cum_out")).alias("on_hand"), "n_days")
     return StockLedger(grid=grid, intervals=iv)
 
 

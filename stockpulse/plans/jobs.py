@@ -316,9 +316,12 @@ def category_year_scorecard(spark: SparkSession, root: str, threshold: int = 15)
     avg = stock.avg_stockout_by_category_year(by_year)
     chronic = stock.chronic_stockouts(by_year, threshold)
     chronic = chronic.select("category", "year", F.col(chronic.columns[-1]).alias("chronic_products"))
-    keyed = revenue.join(avg, ["year", "category"], "full").select("category", "year", "total_sales",
-                                                                   "avg_stockout_days")
     # Categories can be NULL, so the joins compare them null-safely.
+    r, a = revenue.alias("r"), avg.alias("a")
+    keyed = r.join(a, (F.col("r.year") == F.col("a.year")) & F.col("r.category").eqNullSafe(F.col("a.category")),
+                   "full").select(
+        F.when(F.col("r.year").isNotNull(), F.col("r.category")).otherwise(F.col("a.category")).alias("category"),
+        F.coalesce(F.col("r.year"), F.col("a.year")).alias("year"), "total_sales", "avg_stockout_days")
     keyed = keyed.alias("k").join(
         chronic.alias("c"),
         (F.col("k.year") == F.col("c.year")) & F.col("k.category").eqNullSafe(F.col("c.category")), "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions import trimmed
 from stockpulse.operators import calendar as cal
 from stockpulse.operators import loads
-from stockpulse.operators.ledger import StockLedger, build_ledger, daily_receipts, daily_sales
+from stockpulse.operators.ledger import StockLedger, build_ledger, daily_receipts, daily_sales, movement_bounds
 from stockpulse.schemas import RAW_SCHEMAS, RAW_TABLES
 from stockpulse.sources.raw import read_raw_tables
 
@@ -101,18 +101,23 @@ class Warehouse:
     def sales_daily(self) -> DataFrame:
         return daily_sales(self.fact_sales)
 
+    @cached_property
+    def bounds(self) -> DataFrame:
+        """First and last movement day over all receipts and sales."""
+        return movement_bounds(self.fact_receipt, self.fact_sales)
+
     @cached_property
     def ledger(self) -> StockLedger:
         """Stock intervals of every product, ids matched after trimming."""
         products = self.dim_product.select(trimmed("product_id").alias("product_id"))
-        return build_ledger(products, self.receipts_daily, self.sales_daily, self.calendar)
+        return build_ledger(products, self.receipts_daily, self.sales_daily, self.calendar, self.bounds)
 
     @cached_property
     def ledger_untrimmed(self) -> StockLedger:
         """Stock intervals with product ids matched exactly as stored."""
         return build_ledger(self.dim_product.select("product_id"),
                             daily_receipts(self.fact_receipt, trim_keys=False),
-                            daily_sales(self.fact_sales, trim_keys=False), self.calendar)
+                            daily_sales(self.fact_sales, trim_keys=False), self.calendar, self.bounds)
 
     @cached_property
     def snapshot(self) -> DataFrame:
