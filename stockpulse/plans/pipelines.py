@@ -269,10 +269,7 @@ def merge_by_key(extract: DataFrame, location: str, key: str, position: str | No
         latest = latest.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*cols)).alias("r")).select("r.*")
     else:
         latest = extract.groupBy(key).agg(F.max_by(F.struct(*cols), position).alias("r")).select("r.*")
-    if tables.table_exists(spark, location):
-        current = tables.read_table(spark, location, latest.schema)
-        latest = current.join(latest.select(key), key, "left_anti").unionByName(latest)
-    tables.publish(latest, location)
+    tables.upsert(latest, location, [key])
     return tables.read_table(spark, location, latest.schema)
 
 

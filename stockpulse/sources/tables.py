@@ -134,3 +134,21 @@ def table_append(df: DataFrame, location: str) -> DataFrame:
     parts[version] = base
     _commit(spark, location, version, parts)
     return read_table(spark, location, df.schema)
+
+
+def upsert(rows: DataFrame, location: str, keys: list[str]) -> dict:
+    """Replace the stored rows whose ``keys`` match ``rows`` (NULL matches NULL) and add the rest.
+
+    ``rows`` must hold each key once. The new version is the stored rows
+    minus the matched keys, plus ``rows``; applying the same rows twice gives
+    the same table, which makes replayed stream batches harmless.
+    """
+    spark = rows.sparkSession
+    if table_exists(spark, location):
+        current = read_table(spark, location, rows.schema)
+        match = None
+        for k in keys:
+            cond = current[k].eqNullSafe(rows[k])
+            match = cond if match is None else match & cond
+        rows = current.join(rows.select(*keys), match, "left_anti").unionByName(rows)
+    return publish(rows, location)
