@@ -212,7 +212,9 @@ def build_ledger(products: DataFrame, receipts_daily: DataFrame, sales_daily: Da
     grid = grid_days(calendar, bounds)
     day = F.broadcast(grid.select(F.col("full_date").alias("movement_date"), "day_idx", "prev_date",
                                   "n_days", "last_date"))
-    ids = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    # No distinct needed: repeated ids only repeat zero seeds, which the
+    # per-product-day sum absorbs, and a semi join ignores repeats.
+    ids = products.select("product_id").where(F.col("product_id").isNotNull())
     zero = F.lit(0).cast("bigint")
     first = day.where(F.col("day_idx") == 1)
     seeds = ids.crossJoin(first).select("product_id", "movement_date", "day_idx", "prev_date", "n_days",

@@ -33,7 +33,7 @@ class Warehouse:
         if missing:
             raise ValueError(f"staging tables missing: {missing}")
         self.spark = spark
-        self.raw = dict(raw)
+        self.raw = raw
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> Warehouse:

@@ -6,6 +6,8 @@ the scan instead of silently changing a type.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -21,9 +23,33 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All six staging tables of a folder."""
-    return {name: read_raw(spark, root, name) for name in RAW_TABLES}
+class StagingFolder(Mapping):
+    """The six staging tables of a folder, each opened on first use.
+
+    Opening a Parquet table lists its files, so a report that reads two
+    tables does not pay for listing all six.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._open = spark, root, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = read_raw(self._spark, self._root, name)
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
+def read_raw_tables(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
+    """All six staging tables of a folder, opened lazily."""
+    return StagingFolder(spark, root)
 
 
 def stage_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
