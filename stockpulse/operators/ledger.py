@@ -83,21 +83,21 @@ def movement_bounds(receipts: DataFrame, sales: DataFrame) -> DataFrame:
     return both.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
-def grid_days(calendar: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Calendar days from the first to the last movement overall, numbered from 1.
+def grid_days(calendar: DataFrame, lo, hi) -> DataFrame:
+    """Calendar days from ``lo`` to ``hi`` (the first and last movement overall), numbered from 1.
 
     Columns: day_idx, full_date, date_key, prev_date (the grid day before),
-    n_days, last_date. ``bounds`` is a one-row (lo, hi) DataFrame. The result
-    is bounded by the calendar's length, which is why it is numbered in a
-    single task and broadcast.
+    n_days, last_date. The result is bounded by the calendar's length, which
+    is why it is numbered in a single task and broadcast. With no movements
+    (``lo`` is None) the grid is empty.
     """
-    days = (calendar.select("full_date", "date_key")
-            .crossJoin(F.broadcast(bounds))
-            .where(F.col("full_date").between(F.col("lo"), F.col("hi")))
-            .coalesce(1))
+    if lo is None or hi is None:
+        days = calendar.select("full_date", "date_key").where(F.lit(False))
+    else:
+        days = calendar.select("full_date", "date_key").where(F.col("full_date").between(F.lit(lo), F.lit(hi)))
     order = Window.orderBy("full_date")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return days.select(
+    return days.coalesce(1).select(
         F.row_number().over(order).alias("day_idx"),
         "full_date", "date_key",
         F.lag("full_date").over(order).alias("prev_date"),
@@ -139,6 +139,12 @@ class StockLedger:
         """Every product on every grid day: cumulative received, sold, on hand."""
         return self.expand()
 
+    def materialised(self) -> StockLedger:
+        """The same ledger with its intervals computed once and checkpointed,
+        for reports that read them in several branches."""
+        from stockpulse.session import cut_lineage
+        return StockLedger(grid=self.grid, intervals=cut_lineage(self.intervals))
+
     # ---- point and period lookups ----------------------------------------
     def last_day(self) -> DataFrame:
         """Each product's interval that covers the last grid day."""
@@ -207,9 +213,12 @@ def build_ledger(products: DataFrame, receipts_daily: DataFrame, sales_daily: Da
     stored ids by what they pass in. Movements of unknown products, on days
     outside the grid or with NULL dates never enter a balance; a NULL
     quantity counts as 0. ``bounds`` (see :func:`movement_bounds`) spans all
-    movements, whatever their product.
+    movements, whatever their product; its two dates are read once here, so
+    the grid enters every later plan as a calendar slice with literal bounds
+    instead of re-running the aggregate over the facts.
     """
-    grid = grid_days(calendar, bounds)
+    lo, hi = bounds.first()
+    grid = grid_days(calendar, lo, hi)
     day = F.broadcast(grid.select(F.col("full_date").alias("movement_date"), "day_idx", "prev_date",
                                   "n_days", "last_date"))
     # No distinct needed: repeated ids only repeat zero seeds, which the

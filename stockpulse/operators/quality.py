@@ -131,29 +131,35 @@ def raw_date_text_range(raw_sales: DataFrame) -> DataFrame:
 
 def padded_key_counts(columns: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:
     """Per (table name, DataFrame, id column): rows whose value carries surrounding
-    white space, and trimmed values that come from two or more stored values."""
+    white space, and trimmed values that come from two or more stored values.
+
+    One grouped pass per column: rows are counted per stored value (partial
+    aggregation before the shuffle), and both figures come from those counts.
+    """
     parts = []
     for table, df, col in columns:
-        v = F.col(col)
-        padded = df.agg(F.count_if(v.isNotNull() & (v != trimmed(v))).cast("bigint").alias("padded_rows"))
-        variants = (df.where(v.isNotNull()).select(trimmed(v).alias("t"), v.alias("v")).distinct()
-                    .groupBy("t").agg(F.count(F.lit(1)).alias("k")))
+        per_value = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v"))
+                     .agg(F.count(F.lit(1)).alias("n")).withColumn("t", trimmed("v")))
+        padded = per_value.agg(F.coalesce(F.sum(F.when(F.col("v") != F.col("t"), F.col("n"))), F.lit(0))
+                               .cast("bigint").alias("padded_rows"))
+        variants = per_value.groupBy("t").agg(F.count(F.lit(1)).alias("k"))
         colliding = variants.agg(F.count_if(F.col("k") >= 2).cast("bigint").alias("colliding_ids"))
         parts.append(padded.crossJoin(colliding).select(
             F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "padded_rows", "colliding_ids"))
     return _union_all(parts)
 
 
-def approx_column_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.01,
+def approx_column_cardinality(tables: Mapping[str, DataFrame], lg_config_k: int = 16,
                               exact_below: int = 2000) -> DataFrame:
     """Approximate distinct count and exact NULL count of every column of every table.
 
-    One HyperLogLog++ pass per table (``approx_count_distinct`` with relative
-    standard deviation ``rsd``). Columns whose estimate is at most
-    ``exact_below`` are then counted exactly in one more pass per table, with
-    per-column value sets that the estimate proves small, so low counts are
-    exact and high counts stay within the sketch's error. Only the per-column
-    figures (a few numbers per column) reach the driver.
+    One pass per table builds a DataSketches HLL sketch per column
+    (``hll_sketch_agg``; with ``lg_config_k=16`` the relative standard error
+    is about 0.4%, so 5% is over ten standard errors). Each sketch is a single
+    binary value, merged map-side, so the pass stays narrow however many
+    columns a table has. Columns whose estimate is at most ``exact_below`` are
+    then counted exactly in one more pass per table, with value sets whose
+    size the estimate bounds. Only the per-column figures reach the driver.
     """
     spark = next(iter(tables.values())).sparkSession
     rows: list[tuple[str, str, float, int]] = []
@@ -161,7 +167,7 @@ def approx_column_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.01
         cols = df.columns
         aggs = []
         for i, c in enumerate(cols):
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(f"d{i}"))
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
         wide = df.agg(*aggs).first()
         small = [i for i in range(len(cols)) if wide[f"d{i}"] <= exact_below]

@@ -59,24 +59,26 @@ def product_stock_history(ledger: StockLedger, product_id: str, n: int = 50) ->
 def daily_total_inventory(ledger: StockLedger) -> DataFrame:
     """Net units on hand across all products, per ledger day.
 
-    Each interval adds its balance on its first day and removes it after its
-    last, so the daily total is a running sum of at most two events per
-    interval, grouped by day. The running sum runs over one row per grid day,
-    a table bounded by the calendar.
+    Each interval adds its balance on its first day and removes it the day
+    after its last, so the daily total is a running sum of two events per
+    interval grouped by day. The running sum runs over one row per grid day,
+    a table bounded by the calendar; an empty ledger gives no rows.
     """
-    iv = ledger.intervals
-    events = iv.select(F.col("from_idx").alias("day_idx"), F.col("on_hand").alias("delta")).unionByName(
-        iv.select((F.col("to_idx") + 1).alias("day_idx"), (-F.col("on_hand")).alias("delta")))
-    per_day = events.groupBy("day_idx").agg(F.sum("delta").alias("delta"))
-    covered = iv.agg(F.min("from_idx").alias("lo"), F.max("to_idx").alias("hi"))
-    days = (ledger.grid.select("day_idx", F.col("full_date").alias("snapshot_date"))
-            .crossJoin(F.broadcast(covered))
-            .where(F.col("day_idx").between(F.col("lo"), F.col("hi"))))
+    event = F.explode(F.array(
+        F.struct(F.col("from_idx").alias("day_idx"), F.col("on_hand").alias("delta")),
+        F.struct((F.col("to_idx") + 1).alias("day_idx"), (-F.col("on_hand")).alias("delta"))))
+    per_day = (ledger.intervals.select(event.alias("e")).select("e.*")
+               .groupBy("day_idx").agg(F.sum("delta").alias("delta")))
+    days = ledger.grid.select("day_idx", F.col("full_date").alias("snapshot_date"))
     filled = days.join(F.broadcast(per_day), "day_idx", "left")
-    running = Window.orderBy("day_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
+    order = Window.orderBy("day_idx")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = filled.select(
         "snapshot_date",
-        F.sum(F.coalesce("delta", _zero())).over(running).cast("bigint").alias("total_inventory_units"))
+        F.sum(F.coalesce("delta", _zero())).over(running).cast("bigint").alias("total_inventory_units"),
+        F.count("delta").over(whole).alias("events"))
+    return out.where(F.col("events") > 0).drop("events")
 
 
 def negative_inventory(ledger: StockLedger) -> DataFrame:

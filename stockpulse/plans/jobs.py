@@ -244,10 +244,11 @@ def inventory_turnover_corrected(spark: SparkSession, root: str) -> DataFrame:
 def product_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per product with end balance, stockout days, turnover and days of cover."""
     wh = _wh(spark, root)
+    ledger = wh.ledger.materialised()
     return stock.product_kpi_summary(
-        wh.dim_product, wh.ledger, stock.stockout_days(wh.ledger, wh.dim_product),
-        stock.inventory_turnover(wh.ledger),
-        stock.days_of_inventory(wh.ledger, wh.fact_sales, wh.dim_product, 2015))
+        wh.dim_product, ledger, stock.stockout_days(ledger, wh.dim_product),
+        stock.inventory_turnover(ledger),
+        stock.days_of_inventory(ledger, wh.fact_sales, wh.dim_product, 2015))
 
 
 def snapshot_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +313,7 @@ def category_year_scorecard(spark: SparkSession, root: str, threshold: int = 15)
     wh = _wh(spark, root)
     revenue = sales.sales_by_year_category(wh.fact_sales, wh.calendar_extended, wh.dim_product).select(
         "category", F.col("year_num").alias("year"), "total_sales")
-    by_year = stock.stockout_days_by_year(wh.ledger, wh.dim_product)
+    by_year = stock.stockout_days_by_year(wh.ledger.materialised(), wh.dim_product)
     avg = stock.avg_stockout_by_category_year(by_year)
     chronic = stock.chronic_stockouts(by_year, threshold)
     chronic = chronic.select("category", "year", F.col(chronic.columns[-1]).alias("chronic_products"))

@@ -111,7 +111,8 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str)
         pending[name] = tables.publish(df, f"{out}/{name}", commit=False)
     written = {name: tables.read_version(spark, rec) for name, rec in pending.items()}
     built = _WrittenWarehouse(spark, written)
-    pending["fact_inventory_snapshot"] = _publish_snapshot(built.ledger, f"{out}/fact_inventory_snapshot",
+    pending["fact_inventory_snapshot"] = _publish_snapshot(built.ledger.materialised(),
+                                                          f"{out}/fact_inventory_snapshot",
                                                           commit=False)
     written["fact_inventory_snapshot"] = tables.read_version(spark, pending["fact_inventory_snapshot"],
                                                              _snapshot_schema(spark))
@@ -282,6 +283,7 @@ def kpi_worksheet(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
     them with their row counts, so a dashboard can pick them up.
     """
     wh = PublishedWarehouse(spark, warehouse)
+    wh.__dict__["ledger"] = wh.ledger.materialised()
     by_year = stock.stockout_days_by_year(wh.ledger, wh.dim_product)
     reports = {
         "sales_by_customer": sales.sales_by_customer(wh.fact_sales),
@@ -325,13 +327,13 @@ def kpi_worksheet_job(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_publish_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the daily ledger from ``root`` and store it partitioned by year."""
-    ledger = Warehouse.from_folder(spark, root).ledger
+    ledger = Warehouse.from_folder(spark, root).ledger.materialised()
     return snapshot_publish(ledger, default_location(spark, "snapshot", root))
 
 
 def snapshot_refresh_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Refresh the stored snapshot of ``root`` (at ``location``) from the current tables."""
-    ledger = Warehouse.from_folder(spark, root).ledger
+    ledger = Warehouse.from_folder(spark, root).ledger.materialised()
     return snapshot_refresh(ledger, location or default_location(spark, "snapshot", root))
 
 

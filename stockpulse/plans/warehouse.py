@@ -125,12 +125,16 @@ class Warehouse:
         return self.ledger.snapshot()
 
     def audit_tables(self) -> dict[str, DataFrame]:
-        """The eight warehouse tables the audits check, repeats kept."""
+        """The eight warehouse tables the audits check, repeats kept.
+
+        Several checks read the snapshot, so its ledger is computed once and
+        checkpointed rather than once per check.
+        """
         out = self.typed()
         out["fact_sales"] = self.sales_keyed
         out["fact_receipt"] = self.receipts_keyed
         out["dim_date"] = self.calendar_extended
-        out["fact_inventory_snapshot"] = self.snapshot
+        out["fact_inventory_snapshot"] = self.ledger.materialised().snapshot()
         return out
 
 

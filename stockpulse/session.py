@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Remove checkpoint files once the DataFrame that made them is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication keeps every delivered id; RocksDB keeps that
     # state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
@@ -64,3 +66,17 @@ def shared_dir(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(value)
     spark.conf.set("spark.checkpoint.dir", value)
     return value
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and
+    return the DataFrame that reads it.
+
+    Used where one intermediate result feeds several branches of a report:
+    it is computed once, and a lost executor no longer means recomputing the
+    shuffles behind it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
