@@ -312,3 +312,19 @@ def product_kpi_summary(products: DataFrame, ledger: StockLedger, stockouts: Dat
                   "product_id", "left")
             .select("product_id", "category", "end_on_hand", "stockout_days", "turnover_ratio",
                     "days_of_inventory_2015"))
+
+
+def reorder_point_breaches(ledger: StockLedger, products: DataFrame) -> DataFrame:
+    """Per dimension product: ledger days with on hand below its reorder point,
+    and the first such day (ids matched after trimming)."""
+    dims = products.select(F.col("product_id").alias("dim_id"), trimmed("product_id").alias("product_id"),
+                           "reorder_point_qty")
+    iv = ledger.intervals.select("product_id", "valid_from", "days", "on_hand")
+    joined = dims.join(iv, "product_id", "left")
+    below = F.col("on_hand") < F.col("reorder_point_qty")
+    out = joined.groupBy("dim_id", "reorder_point_qty").agg(
+        F.sum(F.when(below, F.col("days"))).alias("breach_days"),
+        F.min(F.when(below, F.col("valid_from"))).alias("first_breach_date"))
+    return out.select(F.col("dim_id").alias("product_id"), F.col("reorder_point_qty").cast("int"),
+                      F.coalesce("breach_days", _zero()).cast("bigint").alias("breach_days"),
+                      "first_breach_date")

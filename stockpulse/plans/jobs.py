@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import calendar as cal
-from stockpulse.operators import explore, quality, sales, stock
+from stockpulse.operators import explore, quality, sales, stock, supply
 from stockpulse.operators.ledger import stock_intervals as _stock_intervals
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_TABLES, SUM_MONEY, TYPED_NAME
@@ -263,6 +263,26 @@ def daily_category_movements(spark: SparkSession, root: str) -> DataFrame:
     return stock.daily_category_movements(wh.receipts_daily, wh.sales_daily, wh.dim_product)
 
 
+def reorder_point_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Days each product spent below its reorder point, and the first such day."""
+    wh = _wh(spark, root)
+    return stock.reorder_point_breaches(wh.ledger, wh.dim_product)
+
+
+# ---- purchasing ------------------------------------------------------------
+
+def supplier_lead_time_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: orders received on time or late, mean days late, mean lead time."""
+    wh = _wh(spark, root)
+    return supply.supplier_lead_time_performance(wh.fact_purchase, wh.fact_receipt)
+
+
+def purchase_receipt_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase order: ordered versus received units and fill state."""
+    wh = _wh(spark, root)
+    return supply.purchase_receipt_reconciliation(wh.fact_purchase, wh.fact_receipt)
+
+
 # ---- sales -----------------------------------------------------------------
 
 def sales_by_customer(spark: SparkSession, root: str) -> DataFrame:

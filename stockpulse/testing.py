@@ -18,7 +18,7 @@ def normalise(value):
         return value
     if isinstance(value, (int, decimal.Decimal)):
         d = decimal.Decimal(value)
-        return str(d.normalize()) if d == d.to_integral_value() else str(d.quantize(decimal.Decimal("0.01")))
+        return str(int(d)) if d == d.to_integral_value() else str(d.quantize(decimal.Decimal("0.01")))
     if isinstance(value, float):
         return repr(round(value, 6))
     if isinstance(value, dt.datetime):
