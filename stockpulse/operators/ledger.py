@@ -221,23 +221,28 @@ def build_ledger(products: DataFrame, receipts_daily: DataFrame, sales_daily: Da
     grid = grid_days(calendar, lo, hi)
     day = F.broadcast(grid.select(F.col("full_date").alias("movement_date"), "day_idx", "prev_date",
                                   "n_days", "last_date"))
-    # No distinct needed: repeated ids only repeat zero seeds, which the
-    # per-product-day sum absorbs, and a semi join ignores repeats.
     ids = products.select("product_id").where(F.col("product_id").isNotNull())
     zero = F.lit(0).cast("bigint")
     first = day.where(F.col("day_idx") == 1)
+    # Known products get a seed row on the first grid day. Membership is
+    # tested inside the per-product stage below (a product without a seed
+    # is unknown), so the facts never take part in a join with the product
+    # table: no extra shuffle of raw rows by product, hot product or not.
     seeds = ids.crossJoin(first).select("product_id", "movement_date", "day_idx", "prev_date", "n_days",
-                                        "last_date", zero.alias("qty_in"), zero.alias("qty_out"))
+                                        "last_date", zero.alias("qty_in"), zero.alias("qty_out"),
+                                        F.lit(1).alias("seed"))
     moved = (movements(receipts_daily, sales_daily)
              .join(day, "movement_date")
-             .join(ids, "product_id", "left_semi")
-             .select(*seeds.columns))
+             .select(*seeds.columns[:-1], F.lit(0).alias("seed")))
     daily = (seeds.unionByName(moved)
              .repartition("product_id")
              .groupBy("product_id", "day_idx", "movement_date", "prev_date", "n_days", "last_date")
              .agg(F.sum(F.coalesce("qty_in", zero)).alias("d_in"),
-                  F.sum(F.coalesce("qty_out", zero)).alias("d_out")))
-    changes = daily.where((F.col("day_idx") == 1) | (F.col("d_in") != 0) | (F.col("d_out") != 0))
+                  F.sum(F.coalesce("qty_out", zero)).alias("d_out"),
+                  F.max("seed").alias("seed")))
+    known = daily.select("*", F.max("seed").over(Window.partitionBy("product_id")).alias("known"))
+    changes = known.where((F.col("known") == 1) & (
+        (F.col("day_idx") == 1) | (F.col("d_in") != 0) | (F.col("d_out") != 0)))
     w = Window.partitionBy("product_id").orderBy("day_idx")
     running = w.rowsBetween(*_UNBOUNDED_TO_HERE)
     iv = changes.select(
