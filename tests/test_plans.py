@@ -46,8 +46,10 @@ def test_windows_are_partitioned_or_calendar_sized(spark, root, name):
         line = line.rstrip()
         if re.search(r"\], \[[^\[\]]*\], \[[^\[\]]*\]$", line):
             continue
-        order = re.search(r"\], \[([^\[\]]*)\]$", line).group(1)
-        assert re.match(r"(full_date|day_idx)#\d+ ASC", order), line
+        only = re.search(r"\], \[([^\[\]]*)\]$", line).group(1)
+        if " ASC" not in only and " DESC" not in only:
+            continue  # a partition list without ordering
+        assert re.match(r"(full_date|day_idx)#\d+ ASC", only), line
     if name in ("stockout_days", "daily_total_inventory", "stockout_episodes"):
         assert seen > 0
 
