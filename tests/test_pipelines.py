@@ -141,3 +141,13 @@ def test_stage_extracts_round_trip(spark, raw, scratch):
     staged = pipelines.stage_extracts(spark, csv_root, os.path.join(scratch, "staging"))
     for name, df in raw.items():
         assert row_multiset(tuple(r) for r in staged[name].collect()) == row_multiset(tuple(r) for r in df.collect())
+
+
+def test_replace_and_append(spark, scratch):
+    loc = os.path.join(scratch, "t")
+    one = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert [tuple(r) for r in tables.table_replace(one, loc).collect()] == [(1, "a")]
+    both = tables.table_append(spark.createDataFrame([(2, "b")], "k int, v string"), loc)
+    assert sorted(tuple(r) for r in both.collect()) == [(1, "a"), (2, "b")]
+    again = tables.table_replace(spark.createDataFrame([(3, "c")], "k int, v string"), loc)
+    assert [tuple(r) for r in again.collect()] == [(3, "c")]
