@@ -159,7 +159,7 @@ def approx_column_cardinality(tables: Mapping[str, DataFrame], lg_config_k: int
     binary value, merged map-side, so the pass stays narrow however many
     columns a table has. Columns whose estimate is at most ``exact_below`` are
     then counted exactly in one more pass per table, with value sets whose
-    size the estimate bounds. Only the per-column figures reach the driver.
+    size the estimate bounds. Only the per-column figures reach the Spark driver.
     """
     spark = next(iter(tables.values())).sparkSession
     rows: list[tuple[str, str, float, int]] = []

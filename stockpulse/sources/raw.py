@@ -40,6 +40,9 @@ class StagingFolder(Mapping):
             self._open[name] = read_raw(self._spark, self._root, name)
         return self._open[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in RAW_SCHEMAS
+
     def __iter__(self):
         return iter(RAW_TABLES)
 
