@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions import trimmed
 from stockpulse.operators.loads import once
-from stockpulse.schemas import SNAPSHOT_COLUMNS
 
 _UNBOUNDED_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
@@ -267,8 +266,3 @@ def stock_intervals(ledger: StockLedger) -> DataFrame:
         F.col("cum_in").cast("int").alias("cumulative_received_qty"),
         F.col("cum_out").cast("int").alias("cumulative_sold_qty"),
         F.col("on_hand").cast("int").alias("quantity_on_hand"))
-
-
-def snapshot_columns(df: DataFrame) -> DataFrame:
-    """Select the published snapshot columns in their declared order."""
-    return df.select(*SNAPSHOT_COLUMNS)

@@ -126,3 +126,12 @@ def test_csv_malformed_line_fails(spark, scratch):
         f.write("supplier_id,supplier_name,lead_time_days\nSPL-1,One,7,extra\n")
     with pytest.raises(Exception):
         stage_csv(spark, path, "raw_dim_supplier").collect()
+
+
+def test_preview_and_domain(spark):
+    from stockpulse.operators import explore
+    df = spark.createDataFrame([(3, "b"), (1, None), (2, "a"), (4, "a ")], "k int, v string")
+    assert [r.k for r in explore.table_preview(df, 2, order_by=["k"]).collect()] == [1, 2]
+    assert explore.table_preview(df, 10).count() == 4
+    assert sorted(explore.distinct_values(df, "v").collect(), key=lambda r: (r.value is None, r.value)) == [
+        ("a",), ("a ",), ("b",), (None,)]
