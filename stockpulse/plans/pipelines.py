@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,19 @@ SNAPSHOT_PARTITION = "snapshot_year"
 INTERVALS = "_intervals"
 
 
+# Independent table writes are submitted as concurrent Spark jobs so the
+# cluster is not left idle between small tables.
+PARALLEL_WRITES = 4
+
+
+def _publish_all(frames: Mapping[str, DataFrame], out: str) -> dict[str, dict]:
+    """Write each DataFrame as an uncommitted new version of ``<out>/<name>``."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(tables.publish, df, f"{out}/{name}", commit=False)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def default_location(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for a job's stored output on the cluster's shared storage.
 
@@ -103,12 +117,10 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str)
     previous warehouse still current. Returns the published row counts.
     """
     wh = Warehouse(spark, {t: df.dropDuplicates() for t, df in raw.items()})
-    pending: dict[str, dict] = {}
-    for name, df in (("dim_supplier", wh.dim_supplier), ("dim_customer", wh.dim_customer),
-                     ("dim_product", wh.dim_product), ("fact_purchase", wh.fact_purchase),
-                     ("fact_receipt", wh.receipts_keyed), ("fact_sales", wh.sales_keyed),
-                     ("dim_date", wh.calendar_extended)):
-        pending[name] = tables.publish(df, f"{out}/{name}", commit=False)
+    pending = _publish_all({
+        "dim_supplier": wh.dim_supplier, "dim_customer": wh.dim_customer, "dim_product": wh.dim_product,
+        "fact_purchase": wh.fact_purchase, "fact_receipt": wh.receipts_keyed, "fact_sales": wh.sales_keyed,
+        "dim_date": wh.calendar_extended}, out)
     written = {name: tables.read_version(spark, rec) for name, rec in pending.items()}
     built = _WrittenWarehouse(spark, written)
     pending["fact_inventory_snapshot"] = _publish_snapshot(built.ledger.materialised(),
@@ -121,11 +133,10 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str)
         "audit_not_null": quality.not_null_audit(written),
         "audit_foreign_key": quality.foreign_key_audit(written),
     }
-    for name, df in audits.items():
-        pending[name] = tables.publish(df, f"{out}/{name}", commit=False)
+    pending.update(_publish_all(audits, out))
     for record in pending.values():
         tables.commit(spark, record)
-    return explore.row_counts([(n, tables.read_table(spark, f"{out}/{n}")) for n in WAREHOUSE_TABLES])
+    return explore.row_counts([(n, written[n]) for n in WAREHOUSE_TABLES])
 
 
 class _WrittenWarehouse(Warehouse):
@@ -303,10 +314,10 @@ def kpi_worksheet(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
         "days_of_inventory": stock.days_of_inventory(wh.ledger, wh.fact_sales, wh.dim_product),
         "inventory_turnover": stock.inventory_turnover(wh.ledger),
     }
-    pending = {name: tables.publish(df, f"{out}/{name}", commit=False) for name, df in reports.items()}
+    pending = _publish_all(reports, out)
     for record in pending.values():
         tables.commit(spark, record)
-    counts = explore.row_counts([(n, tables.read_table(spark, f"{out}/{n}")) for n in reports])
+    counts = explore.row_counts([(n, tables.read_version(spark, pending[n])) for n in reports])
     return counts.select(F.col("table_name").alias("report"), F.col("row_count").alias("rows"),
                          F.concat(F.lit(f"{out}/"), F.col("table_name")).alias("location"))
 
