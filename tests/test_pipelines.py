@@ -151,3 +151,17 @@ def test_replace_and_append(spark, scratch):
     assert sorted(tuple(r) for r in both.collect()) == [(1, "a"), (2, "b")]
     again = tables.table_replace(spark.createDataFrame([(3, "c")], "k int, v string"), loc)
     assert [tuple(r) for r in again.collect()] == [(3, "c")]
+
+
+def test_reporting_run_matches_direct_reports(spark, data_dir, raw, scratch):
+    from stockpulse.plans import jobs
+    warehouse, out = os.path.join(scratch, "wh"), os.path.join(scratch, "reports")
+    pipelines.warehouse_build(spark, raw, warehouse)
+    index = {r.report: r for r in pipelines.kpi_worksheet(spark, warehouse, out).collect()}
+    assert len(index) == 15
+    root = str(data_dir / "sf0.001")
+    for name in ("avg_stockout_by_category_year", "days_of_inventory", "sales_by_segment", "inventory_turnover"):
+        stored = tables.read_table(spark, index[name].location)
+        assert index[name].rows == stored.count()
+        direct = getattr(jobs, name)(spark, root)
+        assert row_multiset(tuple(r) for r in stored.collect()) == row_multiset(tuple(r) for r in direct.collect())
