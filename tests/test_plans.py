@@ -77,3 +77,12 @@ def test_calendar_is_the_only_hinted_broadcast(spark, root):
     """Dimensions grow with the data and are never broadcast on faith."""
     df = jobs.sales_by_segment(spark, root)
     assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_facts_never_join_the_product_table_in_the_ledger(spark, root):
+    """Product membership is decided per product after the daily reduction."""
+    plan = _optimized(jobs.stock_intervals(spark, root))
+    assert "LeftSemi" not in plan
+    joins = [line.strip() for line in plan.splitlines() if "Join " in line]
+    # The grid-day lookup of the movements and the seed rows, both on the broadcast grid.
+    assert len(joins) == 2 and all("rightHint=(strategy=broadcast)" in j for j in joins)
