@@ -40,15 +40,24 @@ def _commit(spark: SparkSession, location: str, version: str, parts: dict[str, s
 
 
 def current_commit(spark: SparkSession, location: str) -> dict | None:
-    """The newest commit record of a table, or None if it has never been published."""
+    """The newest commit record of a table, or None if it has never been published.
+
+    Commit files are only listed (the binary-file source leaves their content
+    unread unless selected) and the newest one, by its time-ordered version
+    name, is the only one read, so the cost does not grow with the number of
+    commits a stream has made.
+    """
     try:
-        records = spark.read.text(f"{location}/{_COMMITS}/*").select("value")
-        latest = records.agg(F.max_by("value", F.get_json_object("value", "$.version")).alias("v")).first()
+        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
+                   .load(f"{location}/{_COMMITS}/*").select("path"))
+        newest = listing.agg(F.max("path").alias("path")).first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return json.loads(latest.v) if latest and latest.v else None
+    if newest is None or newest.path is None:
+        return None
+    return json.loads(spark.read.text(newest.path).first().value)
 
 
 def publish(df: DataFrame, location: str, partition_by: str | None = None,
