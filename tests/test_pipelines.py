@@ -165,3 +165,13 @@ def test_reporting_run_matches_direct_reports(spark, data_dir, raw, scratch):
         assert index[name].rows == stored.count()
         direct = getattr(jobs, name)(spark, root)
         assert row_multiset(tuple(r) for r in stored.collect()) == row_multiset(tuple(r) for r in direct.collect())
+
+
+def test_refresh_of_a_snapshot_stored_without_intervals(spark, raw, scratch):
+    """A snapshot written by other means is compared through its dense rows."""
+    loc = os.path.join(scratch, "snapshot")
+    part = _split(raw, lambda t: F.xxhash64(*raw[t].columns) % 4 != 1)
+    rows = Warehouse(spark, part).ledger.snapshot().withColumn("snapshot_year", F.year("snapshot_date"))
+    tables.publish(rows, loc, partition_by="snapshot_year")
+    full = Warehouse(spark, raw).ledger
+    assert _rows(pipelines.snapshot_refresh(full, loc)) == _rows(full.snapshot())
