@@ -32,8 +32,10 @@ def sales_by_customer(sales: DataFrame) -> DataFrame:
 
 def sales_by_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per segment of the customer dimension (unknown customers drop out)."""
-    lines = distinct_lines(sales, "customer_id", "sales")
-    joined = lines.join(customers.select("customer_id", "segment"), "customer_id")
+    # Sum per customer first, so the join sees one row per customer, not per line.
+    per_customer = distinct_lines(sales, "customer_id", "sales").groupBy("customer_id").agg(
+        F.sum("sales").alias("sales"))
+    joined = per_customer.join(customers.select("customer_id", "segment"), "customer_id")
     return _revenue(joined, "segment").orderBy(F.col("total_sales").desc_nulls_first(),
                                                F.col("segment").asc_nulls_last())
 
@@ -62,9 +64,12 @@ def sales_by_year_category(sales: DataFrame, dates: DataFrame, products: DataFra
     Lines whose order date is not in the calendar, or whose product id (as
     stored) is not in the dimension, drop out.
     """
-    lines = distinct_lines(sales, "order_date", "product_id", "sales")
+    # Sum per day and product first: the product join then sees at most one
+    # row per product and day, however many lines a hot product carries.
+    per_day = distinct_lines(sales, "order_date", "product_id", "sales").groupBy("order_date", "product_id").agg(
+        F.sum("sales").alias("sales"))
     cal = F.broadcast(dates.select(F.col("full_date").alias("order_date"), "year_num"))
-    joined = lines.join(cal, "order_date").join(products.select("product_id", "category"), "product_id")
+    joined = per_day.join(cal, "order_date").join(products.select("product_id", "category"), "product_id")
     out = joined.groupBy("year_num", "category").agg(F.sum("sales").cast(SUM_MONEY).alias("total_sales"))
     return out.select(F.col("year_num").cast("int"), "category", "total_sales").orderBy(
         "year_num", F.col("total_sales").desc_nulls_first(), F.col("category").asc_nulls_last())
