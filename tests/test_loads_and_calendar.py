@@ -135,3 +135,18 @@ def test_preview_and_domain(spark):
     assert explore.table_preview(df, 10).count() == 4
     assert sorted(explore.distinct_values(df, "v").collect(), key=lambda r: (r.value is None, r.value)) == [
         ("a",), ("a ",), ("b",), (None,)]
+
+
+def test_bad_text_fails_without_ansi_casts(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="unparseable money"):
+            loads.load_dim_product(_products(spark, ["(3.00)"])).collect()
+        row = sale(1, "A", "2017-02-28", 1)
+        row = row[:2] + ("31/02/2017",) + row[3:]
+        with pytest.raises(Exception, match="unparseable date"):
+            loads.load_fact_sales(spark.createDataFrame([row], RAW_SCHEMAS["raw_fact_sales"])).collect()
+        ok = loads.load_dim_product(_products(spark, ["$1,234.50", None])).orderBy("product_id").collect()
+        assert [r.avg_unit_price for r in ok] == [Decimal("1234.50"), None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
