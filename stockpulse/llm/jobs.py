@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import repetition, simhash, sketches
+from stockpulse.llm import repetition, simhash, sketches, weak_labels
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def fingerprint_edits(spark: SparkSession, root: str) -> DataFrame:
         _table(spark, root, "documents"), _edited_fingerprints,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score from weakly labelled training, and whether it is kept."""
+    docs = _table(spark, root, "documents")
+    return weak_labels.train(docs).score(docs).select(F.col("id").alias("doc_id"), "score", "label", "kept")
