@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import repetition, simhash, sketches, weak_labels
+from stockpulse.llm import (
+    mixing,
+    repetition,
+    sentencepiece_codec,
+    simhash,
+    sketches,
+    toxicity,
+    url_rules,
+    weak_labels,
+)
+
+# Which urls are wanted: host, path, allowed.
+URL_RULES = [("com", "/", True), ("example.com", "/en/", False), ("www.example.com", "/en/", True),
+             ("net", "/es/", False), ("net", "/fr/", False)]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +72,36 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score from weakly labelled training, and whether it is kept."""
     docs = _table(spark, root, "documents")
     return weak_labels.train(docs).score(docs).select(F.col("id").alias("doc_id"), "score", "label", "kept")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; labels of the third of documents held out are never read."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs, labels.where(~held_out))
+    return (model.score(docs).withColumnRenamed("id", "doc_id").withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's host, path and verdict under :data:`URL_RULES`."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, allow boolean")
+    return url_rules.judge_urls(_table(spark, root, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def piece_vocabulary() -> str:
+    """The vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def token_round_trips(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Every document's token ids, their number, and the text that they decode to."""
+    found = sentencepiece_codec.encode(_table(spark, root, "documents"), model_file or piece_vocabulary())
+    return found.select(F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens", "decoded")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources at weights 5, 2, 1 takes; short texts are wanted half as much."""
+    found = mixing.mix(_table(spark, root, "documents"), (5, 2, 1), 3, F.when(F.col("size") < 50, 0.5).otherwise(1.0))
+    return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))

@@ -23,8 +23,8 @@ GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _MIX_1, _MIX_2, _STEP = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, null texts made empty, in pieces of at most about :data:`SLICE_BYTES` of text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, null texts made empty, in pieces of at most about ``most`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -35,7 +35,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         begin = 0
         while begin < batch.num_rows:
             done = sizes[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, side="right")))
+            end = max(begin + 1, int(np.searchsorted(sizes, done + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
 
@@ -94,6 +94,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different value, in order of value, and for every place the number of its value."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(values), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range, eight bytes a step for all ranges at once."""
     padded = np.zeros(len(data) + 8, dtype=np.uint8)
