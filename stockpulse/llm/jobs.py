@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm import (
     mixing,
+    passages,
     repetition,
     sentencepiece_codec,
+    sharding,
     simhash,
     sketches,
     toxicity,
     url_rules,
     weak_labels,
 )
+from stockpulse.session import cut_lineage
 
 # Which urls are wanted: host, path, allowed.
 URL_RULES = [("com", "/", True), ("example.com", "/en/", False), ("www.example.com", "/en/", True),
@@ -105,3 +108,21 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     found = mixing.mix(_table(spark, root, "documents"), (5, 2, 1), 3, F.when(F.col("size") < 50, 0.5).otherwise(1.0))
     return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes that keep equal texts together."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = cut_lineage(_table(spark, root, "documents").select(
+        F.col("doc_id").cast("long").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("crc"), F.xxhash64(text, F.octet_length(text)).alias("content")))
+    placed = sharding.assign_shards(rows.drop("content"), sharding.equal_text_links(rows), 16)
+    return placed.select(F.col("id").alias("doc_id"), "size", F.col("crc").alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that recur in other documents, with the first document that holds each."""
+    return passages.repeated_passages(_table(spark, root, "documents"), 50).select(
+        F.col("id").alias("doc_id"), F.col("first_id").alias("first_doc_id"), F.col("start").alias("first_word"),
+        F.col("stop").alias("end_word"))

@@ -17,6 +17,7 @@ empty table gives no rows. Other columns are not read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.repetition import SYMBOLS, repeated_window_words, totals
-from stockpulse.llm.text_arrays import GAP, Words, mix, per_slice, split_words
+from stockpulse.llm.text_arrays import GAP, Words, mix, per_slice, slices, split_words
 
 BINS = 1 << 16
 
@@ -142,21 +143,37 @@ class QualityModel:
     good: np.ndarray
     weights: np.ndarray
 
+    def judge(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Score and label of each text of a large-string column without nulls."""
+        w = split_words(column)
+        hashes = w.hashes()
+        measured = shares(w, hashes)
+        rows, bins, values = features(w, hashes, measured)
+        raw = np.bincount(rows, self.weights[bins] * values, minlength=len(column)) + self.weights[-1]
+        score = np.where(w.counts > 0, 1 / (1 + np.exp(-np.clip(raw, -30, 30))), 0.5)
+        at = np.minimum(np.searchsorted(self.patterns, pattern(votes(measured, w.counts))), len(self.patterns) - 1)
+        return score, self.good[at]
+
+    def keep(self, docs: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+        """The rows of ``docs`` whose text scores at least ``threshold``, as they are."""
+        model, columns = self, docs.columns
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = [model.judge(part.column(columns.index(text_col)))[0] >= threshold
+                        for part in slices(iter([batch]), text_col)]
+                if kept:
+                    yield batch.filter(pa.array(np.concatenate(kept)))
+
+        return docs.mapInArrow(run, docs.schema)
+
     def score(self, docs: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``id``, ``score`` (0 to 1, higher is better), ``label`` (probability by the votes alone) and ``kept``."""
         model = self
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            w = split_words(batch.column("text"))
-            hashes = w.hashes()
-            measured = shares(w, hashes)
-            ballots = votes(measured, w.counts)
-            rows, bins, values = features(w, hashes, measured)
-            raw = np.bincount(rows, model.weights[bins] * values, minlength=batch.num_rows) + model.weights[-1]
-            score = np.where(w.counts > 0, 1 / (1 + np.exp(-np.clip(raw, -30, 30))), 0.5)
-            at = np.minimum(np.searchsorted(model.patterns, pattern(ballots)), max(len(model.patterns) - 1, 0))
-            return pa.record_batch([batch.column("id"), pa.array(score), pa.array(model.good[at])],
-                                   names=["id", "score", "label"])
+            score, label = model.judge(batch.column("text"))
+            return pa.record_batch([batch.column("id"), pa.array(score), pa.array(label)], names=["id", "score", "label"])
 
         return (_rows(docs, id_col, text_col).mapInArrow(per_slice(work), "id long, score double, label double")
                 .withColumn("kept", F.col("score") >= threshold))
@@ -177,13 +194,12 @@ def train(docs: DataFrame, train_rows: int = 8000, id_col: str = "doc_id", text_
         w = split_words(batch.column("text"))
         hashes = w.hashes()
         measured = shares(w, hashes)
-        ballots = votes(measured, w.counts)
         rows, bins, values = features(w, hashes, measured)
         pairs, inverse = np.unique(rows * BINS + bins, return_inverse=True)
         sums = np.bincount(inverse, values).astype(np.float32)
         cut = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * BINS).tolist()
         return pa.record_batch([
-            pa.array(pattern(ballots)),
+            pa.array(pattern(votes(measured, w.counts))),
             pa.array([(pairs[a:b] % BINS).astype(np.int32).tobytes() for a, b in zip(cut, cut[1:], strict=False)], pa.binary()),
             pa.array([sums[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)], pa.binary()),
         ], names=["pattern", "bins", "sums"])
