@@ -31,7 +31,7 @@ from stockpulse.llm.text_arrays import distinct, hash_ranges, slices, text_bytes
 
 SPACE = "▁"
 # Bytes of text encoded at once: more text repeats more of its words.
-SLICE = 8_000_000
+SLICE = 4_000_000
 
 
 class Vocabulary:

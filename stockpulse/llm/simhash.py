@@ -154,6 +154,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_distance: int = 3,
     linked = first.join(parts.select(F.col("node").alias("fingerprint"), "component"), "fingerprint")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
     moved = linked.join(smallest, "component").select("fingerprint", "smallest")
-    named = first.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first_id").alias("component_id"))
+    # Stored first, so that Spark can split a fingerprint that very many documents have.
+    named = cut_lineage(first.join(moved, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")))
     return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")

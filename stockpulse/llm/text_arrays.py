@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once by a task; one longer text is handled alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 GAP = np.zeros(256, dtype=bool)
 GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
