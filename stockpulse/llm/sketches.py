@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from stockpulse.llm.text_arrays import per_slice, shingles, slices, split_words
 
@@ -71,14 +72,14 @@ def runs_in(values: np.ndarray, size: int = SIZE) -> float:
     return float(len(values)) if len(values) < size else (size - 1) * _RANGE / float(values[size - 1])
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def resemblance(a: pd.Series, b: pd.Series) -> pd.Series:
     """Shared word runs of two fingerprints as a part of all their runs."""
     return pd.Series([None if x is None or y is None else resemble(unpack(x), unpack(y))
                       for x, y in zip(a, b, strict=True)], dtype="float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def distinct_runs(a: pd.Series) -> pd.Series:
     """How many different word runs the fingerprinted text has."""
     return pd.Series([None if x is None else runs_in(unpack(x)) for x in a], dtype="float64")
@@ -91,7 +92,7 @@ def containment(a: Column, b: Column) -> Column:
         F.least(F.lit(1.0), likeness * (first + second) / ((1 + likeness) * first)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _merge(prints: pd.Series) -> str:
     values = [unpack(x) for x in prints if x is not None]
     return pack(np.unique(np.concatenate(values))[:SIZE]) if values else ""

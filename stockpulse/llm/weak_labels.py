@@ -51,7 +51,7 @@ RULES = {
     "long_words": (9.0, 12.0),     # mean bytes a word
 }
 # A rule's bad votes are taken to hit at most this part of the good documents.
-FALSE_ALARMS = 0.02
+FALSE_ALARMS = 0.005
 
 
 def shares(w: Words, hashes: np.ndarray) -> np.ndarray:
