@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from stockpulse.functions.keys import trimmed
+
 
 def _required(raw: Column, parsed: Column, what: str) -> Column:
     """``parsed``, or a query failure when non-NULL ``raw`` text did not parse."""
@@ -27,16 +29,16 @@ def money(col: str | Column, precision: int = 12, scale: int = 2) -> Column:
     NULL stays NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return _required(c, F.trim(F.translate(c, "$,", "")).cast(DecimalType(precision, scale)), "money")
+    return _required(c, trimmed(F.translate(c, "$,", "")).cast(DecimalType(precision, scale)), "money")
 
 
 def iso_date(col: str | Column) -> Column:
     """Year-month-day text with one- or two-digit month and day (``2016-3-7``)."""
     c = F.col(col) if isinstance(col, str) else col
-    return _required(c, F.to_date(F.trim(c), "yyyy-M-d"), "date")
+    return _required(c, F.to_date(trimmed(c), "yyyy-M-d"), "date")
 
 
 def day_first_date(col: str | Column) -> Column:
     """Day-first text ``d/M/yyyy`` with optional padding (``8/1/2017`` is 8 January)."""
     c = F.col(col) if isinstance(col, str) else col
-    return _required(c, F.to_date(F.trim(c), "d/M/yyyy"), "date")
+    return _required(c, F.to_date(trimmed(c), "d/M/yyyy"), "date")

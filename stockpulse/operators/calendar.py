@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from stockpulse.schemas import DIM_DATE_SCHEMA
 
-# Longest calendar the jobs accept; a wider range is a parameter mistake.
-MAX_CALENDAR_DAYS = 200_000
-
 
 def _as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
@@ -33,8 +30,6 @@ def calendar_build(spark: SparkSession, start: str | dt.date = "2014-01-01",
     lo, hi = _as_date(start), _as_date(end)
     if lo > hi:
         return spark.createDataFrame([], DIM_DATE_SCHEMA)
-    if (hi - lo).days + 1 > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar range {lo}..{hi} exceeds {MAX_CALENDAR_DAYS} days")
     days = spark.range(0, 1, 1, 1).select(
         F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))).alias("full_date")
     )

@@ -1,8 +1,10 @@
 """Report jobs over a folder of staging tables.
 
 Each job takes a SparkSession and the folder holding the six staging tables
-(``<root>/raw_*.parquet``) and returns a lazily planned DataFrame; the caller
-decides whether to collect, show or write it. Parameters default to the
+(``<root>/raw_*.parquet``) and returns a DataFrame. Loads store their table
+first, replacing its earlier content, and return what is stored. Reports leave
+it to the caller to collect, show or write them; those on the stock ledger read
+the first and last movement day when they are called. Parameters default to the
 values the reports use in production.
 """
 
@@ -16,43 +18,50 @@ from stockpulse.operators import explore, quality, sales, stock, supply
 from stockpulse.operators.ledger import stock_intervals as _stock_intervals
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_TABLES, SUM_MONEY, TYPED_NAME
+from stockpulse.session import default_location
 from stockpulse.sources.raw import read_raw
+from stockpulse.sources.tables import table_replace
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.from_folder(spark, root)
 
 
+def _stored(spark: SparkSession, root: str, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` as the new content of a stored table; a value that does not parse leaves the earlier content."""
+    return table_replace(rows, f"{default_location(spark, 'loads', root)}/{table}")
+
+
 # ---- loads -----------------------------------------------------------------
 
 def load_dim_supplier(spark: SparkSession, root: str) -> DataFrame:
     """Typed supplier dimension."""
-    return _wh(spark, root).dim_supplier
+    return _stored(spark, root, "dim_supplier", _wh(spark, root).dim_supplier)
 
 
 def load_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Typed customer dimension."""
-    return _wh(spark, root).dim_customer
+    return _stored(spark, root, "dim_customer", _wh(spark, root).dim_customer)
 
 
 def load_dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Typed product dimension with cleaned prices."""
-    return _wh(spark, root).dim_product
+    return _stored(spark, root, "dim_product", _wh(spark, root).dim_product)
 
 
 def load_fact_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Typed purchase orders."""
-    return _wh(spark, root).fact_purchase
+    return _stored(spark, root, "fact_purchase", _wh(spark, root).fact_purchase)
 
 
 def load_fact_receipt(spark: SparkSession, root: str) -> DataFrame:
     """Typed receipts."""
-    return _wh(spark, root).fact_receipt
+    return _stored(spark, root, "fact_receipt", _wh(spark, root).fact_receipt)
 
 
 def load_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Typed sales lines."""
-    return _wh(spark, root).fact_sales
+    return _stored(spark, root, "fact_sales", _wh(spark, root).fact_sales)
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -79,12 +88,12 @@ def distinct_values(spark: SparkSession, root: str, table: str = "raw_dim_custom
 
 def sales_date_keys(spark: SparkSession, root: str) -> DataFrame:
     """Typed sales lines with order and actual-ship date keys."""
-    return _wh(spark, root).sales_keyed
+    return _stored(spark, root, "fact_sales_keyed", _wh(spark, root).sales_keyed)
 
 
 def receipt_date_keys(spark: SparkSession, root: str) -> DataFrame:
     """Typed receipts with the receipt date key."""
-    return _wh(spark, root).receipts_keyed
+    return _stored(spark, root, "fact_receipt_keyed", _wh(spark, root).receipts_keyed)
 
 
 # ---- movements and ledger --------------------------------------------------
@@ -427,7 +436,13 @@ def approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Sales lines failing validation, one row per line and reason."""
+    """Sales lines failing validation, one row per line and reason; stores these and the clean lines."""
     wh = _wh(spark, root)
-    _, quarantined = quality.sales_line_quarantine(wh.fact_sales, wh.dim_customer, wh.dim_product)
-    return quarantined
+    clean, failing = quality.sales_line_quarantine(wh.fact_sales, wh.dim_customer, wh.dim_product)
+    _stored(spark, root, "fact_sales_clean", clean)
+    return _stored(spark, root, "fact_sales_quarantine", failing)
+
+
+def table_preview(spark: SparkSession, root: str, table: str = "fact_sales", n: int = 10) -> DataFrame:
+    """A few whole rows of a typed table."""
+    return explore.table_preview(_wh(spark, root).typed()[table], n)

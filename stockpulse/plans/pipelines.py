@@ -7,7 +7,6 @@ only ever see complete versions and a stopped run can simply be started again.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,7 +18,7 @@ from stockpulse.operators import explore, quality, sales, stock
 from stockpulse.operators.ledger import StockLedger, stock_intervals
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_SCHEMAS, RAW_TABLES
-from stockpulse.session import shared_dir
+from stockpulse.session import default_location
 from stockpulse.sources import tables
 from stockpulse.sources.raw import read_raw_tables, stage_csv
 
@@ -42,16 +41,6 @@ def _publish_all(frames: Mapping[str, DataFrame], out: str) -> dict[str, dict]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def default_location(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for a job's stored output on the cluster's shared storage.
-
-    It depends on the source folder, so rerunning a job on the same extracts
-    targets the same tables.
-    """
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/stockpulse/{job}/{tag}"
-
-
 SNAPSHOT_DDL_COLUMNS = ("snapshot_date", "date_key", "product_id", "cumulative_received_qty",
                         "cumulative_sold_qty", "quantity_on_hand")
 SNAPSHOT_DDL = ("snapshot_date date, date_key int, product_id string, "

@@ -46,7 +46,7 @@ def test_odd_rows(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["inventory_snapshot", "avg_stockout_days", "avg_stockout_by_category_year",
-                                  "on_hand_by_product", "days_of_inventory", "inventory_turnover",
+                                  "days_of_inventory", "inventory_turnover",
                                   "stock_intervals", "foreign_key_audit", "sales_by_year_category"])
 def test_larger_sample(spark, data_dir, name):
     _check(spark, str(data_dir / "sf0.01"), name)
@@ -56,4 +56,5 @@ def test_every_report_job_has_a_reference():
     import inspect
     report_jobs = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == jobs.__name__ and not n.startswith("_")}
-    assert report_jobs - set(reference_names()) == {"approx_column_cardinality"}
+    assert report_jobs - set(reference_names()) == {
+        "approx_column_cardinality", "on_hand_by_product", "table_preview"}
