@@ -52,6 +52,8 @@ RULES = {
 }
 # A rule's bad votes are taken to hit at most this part of the good documents.
 FALSE_ALARMS = 0.005
+# A rule sees one kind of fault, so it is taken to miss at least this part of the bad documents.
+MISSES = 0.8
 
 
 def shares(w: Words, hashes: np.ndarray) -> np.ndarray:
@@ -96,7 +98,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rules: int = len(RULES),
         weight = np.column_stack([good, 1 - good]) * counts[:, None]
         prior = (weight.sum(axis=0) + 1) / (counts.sum() + 2)
         right = (good_vote.T @ weight + [[9, 1]]) / (said.T @ weight + 10)  # good votes, by class
-        right[:, 0] = np.maximum(right[:, 0], 1 - FALSE_ALARMS)
+        right = np.maximum(right, [1 - FALSE_ALARMS, MISSES])
         log = np.log(prior) + good_vote @ np.log(right) + (said & ~good_vote) @ np.log(1 - right)
         new = 1 / (1 + np.exp(np.clip(log[:, 1] - log[:, 0], -500, 500)))
         if np.abs(new - good).max() < 1e-9:
