@@ -8,6 +8,7 @@ broadcasting it into fact joins safe.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,17 @@ def calendar_extend(dates: DataFrame, start: str | dt.date = "2019-01-01",
     return dates.unionByName(new_days.select(*dates.columns))
 
 
-def default_calendar(spark: SparkSession, extended: bool = True) -> DataFrame:
-    """The reporting calendar: 2014-2018, optionally extended to 2019-01-17."""
-    base = calendar_build(spark)
-    return calendar_extend(base) if extended else base
+def missing_days(dates: DataFrame, columns: list[tuple[DataFrame, str]]) -> DataFrame | None:
+    """Calendar rows that ``dates`` lacks to be an unbroken run of days over all of ``columns``; None if it lacks none.
+
+    ``columns`` are pairs of a table and its date column; NULL dates are ignored.
+    """
+    spans = [df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")) for df, c in [(dates, "full_date"), *columns]]
+    lo, hi = reduce(DataFrame.unionByName, spans).agg(F.min("lo"), F.max("hi")).first()
+    if lo is None:
+        return None
+    new = calendar_build(dates.sparkSession, lo, hi).join(F.broadcast(dates.select("full_date")), "full_date", "left_anti")
+    return None if new.isEmpty() else new.select(*dates.columns)
 
 
 def _key_lookup(dates: DataFrame, date_col: str, key_col: str) -> DataFrame:

@@ -316,10 +316,13 @@ def product_kpi_summary(products: DataFrame, ledger: StockLedger, stockouts: Dat
 
 def reorder_point_breaches(ledger: StockLedger, products: DataFrame) -> DataFrame:
     """Per dimension product: ledger days with on hand below its reorder point,
-    and the first such day (ids matched after trimming)."""
+    and the first such day (ids matched after trimming).
+
+    Days before a product's first movement don't count: it was not stocked yet.
+    """
     dims = products.select(F.col("product_id").alias("dim_id"), trimmed("product_id").alias("product_id"),
                            "reorder_point_qty")
-    iv = ledger.intervals.select("product_id", "valid_from", "days", "on_hand")
+    iv = active(ledger).select("product_id", "valid_from", "days", "on_hand")
     joined = dims.join(iv, "product_id", "left")
     below = F.col("on_hand") < F.col("reorder_point_qty")
     out = joined.groupBy("dim_id", "reorder_point_qty").agg(

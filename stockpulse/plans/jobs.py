@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpulse.functions import trimmed
 from stockpulse.operators import calendar as cal
-from stockpulse.operators import explore, quality, sales, stock, supply
+from stockpulse.operators import explore, planning, quality, sales, stock, supply
 from stockpulse.operators.ledger import stock_intervals as _stock_intervals
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_TABLES, SUM_MONEY, TYPED_NAME
 from stockpulse.session import default_location
 from stockpulse.sources.raw import read_raw
-from stockpulse.sources.tables import table_replace
+from stockpulse.sources.tables import read_table, table_append, table_exists, table_replace
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -109,9 +110,10 @@ def daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_product_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Every product on every grid day, from the ledger's intervals."""
-    ledger = _wh(spark, root).ledger
-    return ledger.expand().select(F.col("snapshot_date").alias("full_date"), "date_key", "product_id")
+    """Every product on every grid day."""
+    wh = _wh(spark, root)
+    products = wh.dim_product.select(trimmed("product_id").alias("product_id")).where("product_id is not null").distinct()
+    return products.crossJoin(F.broadcast(wh.grid.select("full_date", "date_key"))).select("full_date", "date_key", "product_id")
 
 
 def inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +387,7 @@ def not_null_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key pairs seen on more than one row."""
-    return quality.duplicate_audit(_wh(spark, root).audit_tables())
+    return quality.duplicate_audit(_wh(spark, root).keyed_tables())
 
 
 def missing_date_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -398,8 +400,9 @@ def missing_date_keys(spark: SparkSession, root: str) -> DataFrame:
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Date range of the calendar, the ledger and each business date column."""
     wh = _wh(spark, root)
-    grid = wh.ledger.intervals.agg(F.min("valid_from").alias("lo"), F.max("valid_to").alias("hi"))
-    snap = grid.select(F.col("lo").alias("snapshot_date")).unionByName(grid.select(F.col("hi").alias("snapshot_date")))
+    # Every product has a ledger row on every grid day, so the days that the movements span are the ledger's.
+    any_product = wh.dim_product.where("product_id is not null").select(F.lit(1)).limit(1)
+    snap = wh.grid.select(F.col("full_date").alias("snapshot_date")).crossJoin(any_product)
     return quality.date_coverage([
         ("dim_date", wh.calendar_extended, "full_date"),
         ("fact_inventory_snapshot", snap, "snapshot_date"),
@@ -446,3 +449,55 @@ def sales_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def table_preview(spark: SparkSession, root: str, table: str = "fact_sales", n: int = 10) -> DataFrame:
     """A few whole rows of a typed table."""
     return explore.table_preview(_wh(spark, root).typed()[table], n)
+
+
+# ---- buying, valuation and planning ----------------------------------------
+
+def warehouse_receipt_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Units received per warehouse and month, by receipt status."""
+    return planning.warehouse_receipt_mix(_wh(spark, root).fact_receipt)
+
+
+def order_service_level(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines shipped in full and on time, per order month and ship mode."""
+    return planning.order_service_level(_wh(spark, root).fact_sales)
+
+
+def stockout_lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units ordered and their value on stockout days, per product and month."""
+    wh = _wh(spark, root)
+    return planning.stockout_lost_sales(wh.ledger, wh.fact_sales)
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to buy now, from whom and for how much."""
+    wh = _wh(spark, root)
+    return planning.replenishment_plan(wh.dim_product, wh.fact_receipt, wh.fact_sales, wh.fact_purchase)
+
+
+def cost_of_goods_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and first-in-first-out cost of units shipped, per product and month."""
+    wh = _wh(spark, root)
+    return planning.cost_of_goods_sold(wh.fact_sales, wh.fact_receipt, wh.fact_purchase)
+
+
+def stock_age_and_value(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts with units still in stock, their age and purchase value."""
+    wh = _wh(spark, root)
+    return planning.stock_age_and_value(wh.fact_sales, wh.fact_receipt, wh.fact_purchase)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units expected to be ordered per product in the next three months, and in the last three as if unseen."""
+    wh = _wh(spark, root)
+    return planning.demand_forecast(wh.dim_product, wh.fact_sales)
+
+
+def calendar_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """The stored calendar, after the days that the facts' dates need were added to it."""
+    wh = _wh(spark, root)
+    location = f"{default_location(spark, 'loads', root)}/dim_date"
+    stored = read_table(spark, location) if table_exists(spark, location) else table_replace(wh.calendar, location)
+    missing = cal.missing_days(stored, [(wh.fact_sales, "order_date"), (wh.fact_sales, "actual_ship_date"),
+                                        (wh.fact_receipt, "receipt_date")])
+    return stored if missing is None else table_append(missing, location)

@@ -1,8 +1,9 @@
 """The warehouse as lazily derived DataFrames over a folder of staging tables.
 
-Nothing here runs a job: each property is a logical plan, and Catalyst prunes
-columns and pushes filters down to the Parquet scans of whatever a report
-finally reads.
+Each property is a logical plan, and Catalyst prunes columns and pushes filters
+down to the Parquet scans of whatever a report finally reads. Only the ledger
+and its grid of days run a small job when first used: they read the first and
+last movement day.
 """
 
 from __future__ import annotations
@@ -15,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpulse.functions import trimmed
 from stockpulse.operators import calendar as cal
 from stockpulse.operators import loads
-from stockpulse.operators.ledger import StockLedger, build_ledger, daily_receipts, daily_sales, movement_bounds
+from stockpulse.operators.ledger import (
+    StockLedger,
+    build_ledger,
+    daily_receipts,
+    daily_sales,
+    grid_days,
+    movement_bounds,
+)
 from stockpulse.schemas import RAW_TABLES
 from stockpulse.sources.raw import read_raw_tables
 
@@ -105,6 +113,11 @@ class Warehouse:
         """First and last movement day over all receipts and sales."""
         return movement_bounds(self.fact_receipt, self.fact_sales)
 
+    @cached_property
+    def grid(self) -> DataFrame:
+        """Calendar days between the first and last movement: the days of the ledger."""
+        return grid_days(self.calendar, *self.bounds.first())
+
     @cached_property
     def ledger(self) -> StockLedger:
         """Stock intervals of every product, ids matched after trimming."""
@@ -123,15 +136,15 @@ class Warehouse:
         """The dense daily ledger: one row per product and grid day."""
         return self.ledger.snapshot()
 
+    def keyed_tables(self) -> dict[str, DataFrame]:
+        """The warehouse tables but the ledger, facts with their date keys, repeats kept."""
+        return self.typed() | {"fact_sales": self.sales_keyed, "fact_receipt": self.receipts_keyed,
+                               "dim_date": self.calendar_extended}
+
     def audit_tables(self) -> dict[str, DataFrame]:
         """The eight warehouse tables the audits check, repeats kept.
 
         Several checks read the snapshot, so its ledger is computed once and
         checkpointed rather than once per check.
         """
-        out = self.typed()
-        out["fact_sales"] = self.sales_keyed
-        out["fact_receipt"] = self.receipts_keyed
-        out["dim_date"] = self.calendar_extended
-        out["fact_inventory_snapshot"] = self.ledger.materialised().snapshot()
-        return out
+        return self.keyed_tables() | {"fact_inventory_snapshot": self.ledger.materialised().snapshot()}
