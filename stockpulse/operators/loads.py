@@ -8,7 +8,7 @@ whole load rather than becoming NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import day_first_date, iso_date, money
@@ -48,17 +48,17 @@ def load_fact_purchase(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_fact_receipt(raw: DataFrame) -> DataFrame:
-    """Typed receipts with the receipt date parsed; ids kept as delivered."""
+def load_fact_receipt(raw: DataFrame, *more: Column) -> DataFrame:
+    """Typed receipts with the receipt date parsed; ids kept as delivered. ``more`` columns follow."""
     return raw.select(
         "receipt_id", "purchase_order_id", "product_id", "warehouse_id",
         iso_date("receipt_date").alias("receipt_date"),
-        F.col("received_quantity").cast("int"), "receipt_status",
+        F.col("received_quantity").cast("int"), "receipt_status", *more,
     )
 
 
-def load_fact_sales(raw: DataFrame) -> DataFrame:
-    """Typed sales lines: day-first order date, ISO ship dates, money-text sales."""
+def load_fact_sales(raw: DataFrame, *more: Column) -> DataFrame:
+    """Typed sales lines: day-first order date, ISO ship dates, money-text sales. ``more`` columns follow."""
     return raw.select(
         F.col("row_id").cast("bigint"), "order_id",
         day_first_date("order_date").alias("order_date"),
@@ -67,7 +67,7 @@ def load_fact_sales(raw: DataFrame) -> DataFrame:
         "postal_code", "region", "product_id", "category", "sub_category", "product_name",
         money("sales").alias("sales"),
         F.col("quantity").cast("int"), F.col("actual_qty_sold").cast("int"),
-        iso_date("actual_ship_date").alias("actual_ship_date"),
+        iso_date("actual_ship_date").alias("actual_ship_date"), *more,
     )
 
 

@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockpulse.operators import explore, quality, sales, stock
-from stockpulse.operators.ledger import StockLedger, stock_intervals
+from stockpulse.operators.ledger import StockLedger, grid_days, stock_intervals
+from stockpulse.operators.loads import load_fact_receipt, load_fact_sales
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_SCHEMAS, RAW_TABLES
 from stockpulse.session import default_location
 from stockpulse.sources import tables
-from stockpulse.sources.raw import read_raw_tables, stage_csv
+from stockpulse.sources.raw import read_raw, read_raw_tables, stage_csv
 
 WAREHOUSE_TABLES = ("dim_supplier", "dim_customer", "dim_product", "fact_purchase", "fact_receipt",
                     "fact_sales", "dim_date", "fact_inventory_snapshot")
@@ -80,9 +82,26 @@ class PublishedWarehouse(Warehouse):
         self.spark = spark
         self.raw = {}
         self.out = out
+        self._open: dict[str, DataFrame] = {}
 
     def _t(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, f"{self.out}/{name}")
+        if name not in self._open:
+            self._open[name] = tables.read_table(self.spark, f"{self.out}/{name}")
+        return self._open[name]
+
+    @cached_property
+    def ledger(self) -> StockLedger:
+        """The published ledger, from the intervals stored with its snapshot."""
+        location = f"{self.out}/fact_inventory_snapshot"
+        stored = _stored_intervals(self.spark, location, tables.current_commit(self.spark, location))
+        grid = grid_days(self.calendar, *stored.agg(F.min("valid_from"), F.max("valid_to")).first())
+        first = F.broadcast(grid.select(F.col("full_date").alias("valid_from"), F.col("day_idx").alias("from_idx"), "n_days"))
+        last = F.broadcast(grid.select(F.col("full_date").alias("valid_to"), F.col("day_idx").alias("to_idx")))
+        cum_in, cum_out = (F.col(c).cast("bigint") for c in ("cumulative_received_qty", "cumulative_sold_qty"))
+        return StockLedger(grid, stored.join(first, "valid_from").join(last, "valid_to").select(
+            "product_id", "from_idx", "to_idx", "valid_from", "valid_to",
+            (F.col("to_idx") - F.col("from_idx") + 1).cast("bigint").alias("days"),
+            cum_in.alias("cum_in"), cum_out.alias("cum_out"), (cum_in - cum_out).alias("on_hand"), "n_days"))
 
     dim_supplier = property(lambda self: self._t("dim_supplier"))
     dim_customer = property(lambda self: self._t("dim_customer"))
@@ -144,7 +163,9 @@ class _WrittenWarehouse(Warehouse):
 # ---- snapshot publish and refresh ------------------------------------------
 
 def _years(ledger: StockLedger) -> list[int]:
-    """Calendar years of the grid (a handful of values from a calendar-sized table)."""
+    """Calendar years with ledger rows (a handful of values from a calendar-sized table)."""
+    if ledger.intervals.isEmpty():
+        return []
     return sorted(r[0] for r in ledger.grid.select(F.year("full_date")).distinct().collect())
 
 
@@ -283,7 +304,6 @@ def kpi_worksheet(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
     them with their row counts, so a dashboard can pick them up.
     """
     wh = PublishedWarehouse(spark, warehouse)
-    wh.__dict__["ledger"] = wh.ledger.materialised()
     by_year = stock.stockout_days_by_year(wh.ledger, wh.dim_product)
     reports = {
         "sales_by_customer": sales.sales_by_customer(wh.fact_sales),
@@ -337,13 +357,18 @@ def snapshot_refresh_job(spark: SparkSession, root: str, location: str | None =
     return snapshot_refresh(ledger, location or default_location(spark, "snapshot", root))
 
 
+def _place() -> Column:
+    """Where a row stands in its extract: by file name, then by row, however Spark reads the files."""
+    return F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
+
+
 def fact_sales_merge_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Upsert the sales extract of ``root`` into the stored typed sales fact by row_id."""
-    sales_lines = Warehouse.from_folder(spark, root).fact_sales.withColumn("_pos", F.monotonically_increasing_id())
-    return merge_by_key(sales_lines, location or default_location(spark, "fact_sales", root), "row_id", "_pos")
+    """Upsert the sales extract of ``root`` into the stored typed sales fact by row_id; later lines win."""
+    lines = load_fact_sales(read_raw(spark, root, "raw_fact_sales"), _place())
+    return merge_by_key(lines, location or default_location(spark, "fact_sales", root), "row_id", "_place")
 
 
 def fact_receipt_merge_job(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Upsert the receipt extract of ``root`` into the stored typed receipt fact by receipt_id."""
-    receipts = Warehouse.from_folder(spark, root).fact_receipt.withColumn("_pos", F.monotonically_increasing_id())
-    return merge_by_key(receipts, location or default_location(spark, "fact_receipt", root), "receipt_id", "_pos")
+    """Upsert the receipt extract of ``root`` into the stored typed receipt fact by receipt_id; later rows win."""
+    receipts = load_fact_receipt(read_raw(spark, root, "raw_fact_receipt"), _place())
+    return merge_by_key(receipts, location or default_location(spark, "fact_receipt", root), "receipt_id", "_place")

@@ -11,8 +11,13 @@ A commit names the data folders of its version. A table partitioned by a
 column (the snapshot by year) can therefore reuse the unchanged partition
 folders of the previous version and rewrite only the changed ones.
 
+A table kept by key (:func:`upsert`) grows by what each batch changed: a batch
+writes its own rows only, and readers take the newest row of every key. Every
+so often the parts are folded into one.
+
 Only Spark's own reader and writer touch the storage, so the same code runs
-on a local disk, HDFS or an object store.
+on a local disk, HDFS or an object store. One job at a time may write to a
+table; any number may read it.
 """
 
 from __future__ import annotations
@@ -21,11 +26,14 @@ import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _COMMITS = "_commits"
+# Parts of a table kept by key that are folded into one.
+_FOLD_AT = 50
 
 
 def _new_version() -> str:
@@ -51,8 +59,8 @@ def current_commit(spark: SparkSession, location: str) -> dict | None:
         listing = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
                    .load(f"{location}/{_COMMITS}/*").select("path"))
         newest = listing.agg(F.max("path").alias("path")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
     if newest is None or newest.path is None:
@@ -102,21 +110,24 @@ def read_version(spark: SparkSession, record: dict, schema: StructType | None =
     """The rows of a written (possibly not yet committed) version."""
     paths = list(record["parts"].values())
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*paths)
+    if not paths:
+        if schema is None:
+            raise ValueError("the table has no rows and no schema was given")
+        return spark.createDataFrame([], schema)
+    rows, extra = reader.parquet(*paths), record.get("extra") or {}
+    if len(paths) > 1 and "keys" in extra:
+        part = F.regexp_extract("_metadata.file_path", r".*/(v\d{20}-[0-9a-f]{8})/", 1)
+        rows = (rows.select(*extra["keys"], F.struct(*rows.columns).alias("_row"), part.alias("_part"))
+                .groupBy(*extra["keys"]).agg(F.max_by("_row", "_part").alias("_row")).select("_row.*"))
+    return rows.where(extra["only"]) if extra.get("only") else rows
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """The current version of a published table (partition folders read as plain files)."""
-    commit = current_commit(spark, location)
-    if commit is None:
+    record = current_commit(spark, location)
+    if record is None:
         raise FileNotFoundError(f"no published table at {location}")
-    paths = list(commit["parts"].values())
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    if not paths:
-        if schema is None:
-            raise ValueError(f"table at {location} has no rows and no schema was given")
-        return spark.createDataFrame([], schema)
-    return reader.parquet(*paths)
+    return read_version(spark, record, schema)
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
@@ -145,19 +156,21 @@ def table_append(df: DataFrame, location: str) -> DataFrame:
     return read_table(spark, location, df.schema)
 
 
-def upsert(rows: DataFrame, location: str, keys: list[str]) -> dict:
+def upsert(rows: DataFrame, location: str, keys: list[str], only: str | None = None) -> dict:
     """Replace the stored rows whose ``keys`` match ``rows`` (NULL matches NULL) and add the rest.
 
-    ``rows`` must hold each key once. The new version is the stored rows
-    minus the matched keys, plus ``rows``; applying the same rows twice gives
-    the same table, which makes replayed stream batches harmless.
+    ``rows`` must hold each key once. Only they are written; applying the same
+    rows twice gives the same table, which makes replayed stream batches
+    harmless. Readers see the rows for which the condition ``only`` holds, so
+    a row that no longer meets it takes its key out of the table.
     """
     spark = rows.sparkSession
-    if table_exists(spark, location):
-        current = read_table(spark, location, rows.schema)
-        match = None
-        for k in keys:
-            cond = current[k].eqNullSafe(rows[k])
-            match = cond if match is None else match & cond
-        rows = current.join(rows.select(*keys), match, "left_anti").unionByName(rows)
-    return publish(rows, location)
+    previous = current_commit(spark, location)
+    extra = {"keys": keys, "only": only}
+    record = publish(rows, location, commit=False, extra=extra)
+    if previous is not None:
+        record["parts"] = previous["parts"] | {record["version"]: record["parts"][""]}
+    commit(spark, record)
+    if len(record["parts"]) < _FOLD_AT:
+        return record
+    return publish(read_version(spark, record, rows.schema), location, extra=extra)

@@ -119,28 +119,23 @@ def negative_stock_days(spark: SparkSession, sales_landing: str, receipts_landin
 
     Daily totals are kept at ``out + '/_daily'``. Each batch recomputes the
     balances of the products it touched (a running sum over that product's
-    movement days, bounded by the calendar) and replaces their alerts, so a
-    late receipt retracts alerts and a late sale adds them.
+    movement days, bounded by the calendar) and stores them; readers see the
+    negative ones, so a late receipt retracts alerts and a late sale adds them.
     """
     daily_loc, alerts_loc = f"{out}/_daily", f"{out}/alerts"
     daily = (_movements(spark, sales_landing, receipts_landing, files_per_batch)
              .where(F.col("movement_date").isNotNull())
              .groupBy("product_id", "movement_date")
              .agg(F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out")))
-    schema = "product_id string, movement_date date, balance bigint"
 
     def apply(batch: DataFrame, _epoch: int) -> None:
+        batch = batch.persist()  # read twice, and each reading would run the stateful plan
         tables.upsert(batch, daily_loc, ["product_id", "movement_date"])
-        touched = batch.select("product_id").distinct()
-        rows = tables.read_table(spark, daily_loc, batch.schema).join(touched, "product_id", "left_semi")
+        rows = tables.read_table(spark, daily_loc, batch.schema).join(batch.select("product_id").distinct(), "product_id", "left_semi")
         w = Window.partitionBy("product_id").orderBy("movement_date").rowsBetween(Window.unboundedPreceding, 0)
-        alerts = (rows.select("product_id", "movement_date",
-                              F.sum(F.col("qty_in") - F.col("qty_out")).over(w).alias("balance"))
-                  .where(F.col("balance") < 0))
-        if tables.table_exists(spark, alerts_loc):
-            kept = tables.read_table(spark, alerts_loc, schema).join(touched, "product_id", "left_anti")
-            alerts = kept.unionByName(alerts)
-        tables.publish(alerts, alerts_loc)
+        balances = rows.select("product_id", "movement_date", F.sum(F.col("qty_in") - F.col("qty_out")).over(w).alias("balance"))
+        tables.upsert(balances, alerts_loc, ["product_id", "movement_date"], only="balance < 0")
+        batch.unpersist()
 
     return _run(daily.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
 

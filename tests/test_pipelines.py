@@ -175,3 +175,41 @@ def test_refresh_of_a_snapshot_stored_without_intervals(spark, raw, scratch):
     tables.publish(rows, loc, partition_by="snapshot_year")
     full = Warehouse(spark, raw).ledger
     assert _rows(pipelines.snapshot_refresh(full, loc)) == _rows(full.snapshot())
+
+
+def test_upsert_writes_only_its_own_rows(spark, scratch, monkeypatch):
+    loc = os.path.join(scratch, "t")
+    schema = "k int, v string"
+    tables.upsert(spark.createDataFrame([(i, "old") for i in range(5)] + [(None, "old")], schema), loc, ["k"])
+    few = spark.createDataFrame([(1, "new"), (None, "new"), (9, "new")], schema)
+    for _ in range(2):  # a batch that is played again changes nothing
+        record = tables.upsert(few, loc, ["k"])
+        assert spark.read.parquet(record["parts"][record["version"]]).count() == 3
+        got = {r.k: r.v for r in tables.read_table(spark, loc).collect()}
+        assert got == {0: "old", 1: "new", 2: "old", 3: "old", 4: "old", None: "new", 9: "new"}
+    monkeypatch.setattr(tables, "_FOLD_AT", 2)
+    record = tables.upsert(few.where("k = 9").withColumn("v", F.lit("last")), loc, ["k"])
+    assert len(record["parts"]) == 1
+    assert {r.k: r.v for r in tables.read_table(spark, loc).collect()} == got | {9: "last"}
+
+
+def test_merge_keeps_the_line_of_the_later_file(spark, scratch):
+    """Spark reads large files first; the extract's own order decides all the same. All rows are made up."""
+    from tests.helpers import sale
+    folder = os.path.join(scratch, "raw_fact_sales.parquet")
+    from stockpulse.schemas import RAW_SCHEMAS
+    for name, lines in (("a", [sale(1, "A", "2016-01-01", 1)]),
+                        ("b", [sale(i, "A", "2016-01-01", 2) for i in range(1, 300)])):
+        part = os.path.join(scratch, name)
+        spark.createDataFrame(lines, RAW_SCHEMAS["raw_fact_sales"]).coalesce(1).write.parquet(part)
+        os.makedirs(folder, exist_ok=True)
+        written = next(f for f in os.listdir(part) if f.startswith("part-"))
+        os.link(os.path.join(part, written), os.path.join(folder, f"{name}.parquet"))
+    got = pipelines.fact_sales_merge_job(spark, scratch, os.path.join(scratch, "fact"))
+    assert got.where("row_id = 1").first().actual_qty_sold == 2
+
+
+def test_snapshot_without_products_is_empty(spark, scratch):
+    from tests.helpers import raw_tables, receipt
+    wh = Warehouse(spark, raw_tables(spark, raw_fact_receipt=[receipt(1, "A", "2016-01-01", 1)]))
+    assert pipelines.snapshot_publish(wh.ledger, os.path.join(scratch, "s")).count() == 0
