@@ -138,6 +138,14 @@ class StockLedger:
         """Every product on every grid day: cumulative received, sold, on hand."""
         return self.expand()
 
+    def overlapping(self) -> DataFrame:
+        """Intervals that share a day with another one of their product; a sound ledger has none."""
+        order = Window.partitionBy("product_id").orderBy("from_idx", "to_idx")
+        reached = F.max("to_idx").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = self.intervals.withColumn("_shares", (reached >= F.col("from_idx")) | (
+            F.lead("from_idx").over(order) <= F.col("to_idx")))
+        return marked.where("_shares").drop("_shares")
+
     def materialised(self) -> StockLedger:
         """The same ledger with its intervals computed once and checkpointed,
         for reports that read them in several branches."""

@@ -23,14 +23,19 @@ def _zero():
 
 # ---- ledger views ----------------------------------------------------------
 
-def snapshot_head(ledger: StockLedger, n: int = 20) -> DataFrame:
-    """The first ``n`` ledger rows by date, then product.
+def _first_rows(ledger: StockLedger, intervals: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` ledger rows of ``intervals`` by date, then product.
 
-    Only the first ``n`` days of each interval can rank among the first ``n``
-    rows, so only those are expanded before the top-n sort.
+    Every interval has a row on its own first day, so the ``n`` intervals that
+    begin first hold the first ``n`` rows; no other is expanded.
     """
-    rows = ledger.expand(first_n=n)
-    return rows.orderBy("snapshot_date", "product_id").limit(n)
+    earliest = intervals.orderBy("valid_from", "product_id").limit(n)
+    return ledger.expand(earliest, first_n=n).orderBy("snapshot_date", "product_id").limit(n)
+
+
+def snapshot_head(ledger: StockLedger, n: int = 20) -> DataFrame:
+    """The first ``n`` ledger rows by date, then product."""
+    return _first_rows(ledger, ledger.intervals, n)
 
 
 def active(ledger: StockLedger) -> DataFrame:
@@ -46,7 +51,7 @@ def active_snapshot_count(ledger: StockLedger) -> DataFrame:
 
 def active_snapshot_rows(ledger: StockLedger, n: int = 50) -> DataFrame:
     """The first ``n`` active ledger rows by date, then product."""
-    return ledger.expand(active(ledger), first_n=n).orderBy("snapshot_date", "product_id").limit(n)
+    return _first_rows(ledger, active(ledger), n)
 
 
 def product_stock_history(ledger: StockLedger, product_id: str, n: int = 50) -> DataFrame:

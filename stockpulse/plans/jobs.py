@@ -376,8 +376,13 @@ def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated primary and unique key values per table."""
-    return quality.primary_key_audit(_wh(spark, root).audit_tables())
+    """Repeated primary and unique key values per table.
+
+    Of the ledger only overlapping intervals are expanded: no other can repeat a product and day.
+    """
+    wh = _wh(spark, root)
+    shared = wh.ledger.expand(wh.ledger.overlapping())
+    return quality.primary_key_audit(wh.keyed_tables() | {"fact_inventory_snapshot": shared})
 
 
 def not_null_audit(spark: SparkSession, root: str) -> DataFrame:

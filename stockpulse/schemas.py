@@ -70,9 +70,6 @@ TYPED_NAME = {
     "raw_fact_sales": "fact_sales",
 }
 
-# Business key of each raw fact whose repeated deliveries are exact copies.
-DELIVERY_KEY = {"raw_fact_sales": "row_id", "raw_fact_receipt": "receipt_id"}
-
 DIM_DATE_SCHEMA = StructType([
     StructField("date_key", I, False),
     StructField("full_date", D, False),
@@ -91,10 +88,7 @@ SNAPSHOT_COLUMNS = (
     "cumulative_received_qty", "cumulative_sold_qty", "quantity_on_hand",
 )
 
-MONEY_12_2 = DecimalType(12, 2)
-MONEY_14_2 = DecimalType(14, 2)
 SUM_MONEY = DecimalType(22, 2)
-RATIO = DecimalType(20, 2)
 
 # Primary and unique keys of the warehouse, as (table, key columns).
 PRIMARY_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (

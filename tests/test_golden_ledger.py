@@ -179,3 +179,14 @@ def test_repeated_rows_count_once(spark):
     wh = Warehouse(spark, raw)
     assert [r.quantity_on_hand for r in sorted(wh.snapshot.collect())] == [2, 2]
     assert wh.fact_sales.count() == 3
+
+
+def test_overlapping_intervals_are_found(wh):
+    """A sound ledger has none; an interval laid over two others makes three."""
+    from stockpulse.operators.ledger import StockLedger
+    assert wh.ledger.overlapping().count() == 0
+    whole = wh.ledger.intervals.where("product_id = 'C'").limit(1).selectExpr(
+        "product_id", "1 from_idx", "6 to_idx", *wh.ledger.intervals.columns[3:])
+    broken = StockLedger(wh.ledger.grid, wh.ledger.intervals.unionByName(whole))
+    assert {r.product_id for r in broken.overlapping().collect()} == {"C"}
+    assert broken.overlapping().count() == 3
