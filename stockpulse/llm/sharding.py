@@ -2,11 +2,11 @@
 
 Balanced label propagation: documents start in shards that their ids decide.
 In each round, joins tell every linked document which shard most of its
-neighbours are in. Documents that would have more neighbours there move, as far
-as quotas allow: between two shards as much may go one way as comes back, plus
-the room under the shards' capacity. Half of the documents may move
-in a round, so that two neighbours don't just swap places. Last, shards above
-the mean hand documents to those below it, ones without links first.
+neighbours of smaller id are in, and it moves there as far as quotas allow:
+between two shards as much may go one way as comes back, plus the room under the
+shards' capacity. As documents follow smaller ids only, moves come to an end;
+rounds go on until no document that wants to move fits its quota. Last, shards
+above the mean hand documents to those below it, ones without links first.
 
 Defined results: a null text has no bytes; a document of no links stays where
 it started unless sizes need it moved; a repeated row is placed each time; a
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from stockpulse.llm.running import evenly, running_totals
 from stockpulse.session import cut_lineage
 
-ROUNDS = 5
 # Room above the mean size that moves may use; the last step evens it out.
 SLACK = 0.2
 # Parts of a group of equal texts that are linked through a document of their own.
@@ -49,14 +48,13 @@ def _small(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, schema))
 
 
-def _propagate(state: DataFrame, links: DataFrame, shards: int, number: int) -> DataFrame:
-    """One round of moves towards neighbours' shards."""
-    near = (links.join(state.select(F.col("id").alias("b"), "shard"), "b").groupBy("a", "shard").agg(F.count("*").alias("n")))
+def _propagate(state: DataFrame, links: DataFrame, shards: int, number: int) -> tuple[DataFrame, bool]:
+    """One round of moves towards the shards of neighbours with smaller ids, and whether any document moved."""
+    near = (links.where("b < a").join(state.select(F.col("id").alias("b"), "shard"), "b").groupBy("a", "shard").agg(F.count("*").alias("n")))
     best = near.groupBy("a").agg(F.max(F.struct("n", F.xxhash64("a", "shard").alias("tie"), "shard")).alias("best"),
                                  F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("seen"))
     asked = (state.join(best.withColumnRenamed("a", "id"), "id", "left")
-             .withColumn("to", F.when((F.col("best.n") > F.coalesce(F.try_element_at("seen", "shard"), F.lit(0)))
-                                      & (evenly("id", F.lit(number)) < 0.5), F.col("best.shard")))
+             .withColumn("to", F.when(F.col("best.n") > F.coalesce(F.try_element_at("seen", "shard"), F.lit(0)), F.col("best.shard")))
              .withColumn("want", F.when(F.col("to").isNotNull(), F.col("size")).otherwise(0)).drop("best", "seen"))
     asked = cut_lineage(asked)
     flows = np.zeros((shards, shards))
@@ -65,16 +63,22 @@ def _propagate(state: DataFrame, links: DataFrame, shards: int, number: int) ->
         sizes[row.shard] += row["size"]
         if row.to is not None:
             flows[row.shard, row.to] = row["size"]
+    if not flows.any():
+        return state, False
     room = np.maximum(0, (1 + SLACK) * sizes.sum() / shards - sizes)
     # Beside a fair exchange, the movers to a shard share its room by what they ask for.
     quota = np.minimum(flows, flows.T) + room * flows / np.maximum(flows.sum(axis=0), 1)
     quotas = _small(state.sparkSession, [(i, j, float(quota[i, j])) for i in range(shards) for j in range(shards)],
                     "shard int, to int, quota double")
-    movers = running_totals(asked.where("to is not null").withColumn("place", evenly("id", F.lit(-number))),
+    # Documents too large for their quota don't hold up the others.
+    fitting = asked.join(quotas, ["shard", "to"]).where("size <= quota")
+    movers = running_totals(fitting.withColumn("place", evenly("id", F.lit(-number))),
                             ["shard", "to"], "place", "want", "before", ["id"])
-    moved = movers.join(quotas, ["shard", "to"]).where("before + size <= quota").select("id", F.col("to").alias("new")).distinct()
+    moved = cut_lineage(movers.where("before + size <= quota").select("id", F.col("to").alias("new")).distinct())
+    if moved.isEmpty():
+        return state, False
     return cut_lineage(asked.select("id", "size", "crc", "linked", "shard").join(moved, "id", "left")
-                       .select("id", "size", "crc", "linked", F.coalesce("new", "shard").alias("shard")))
+                       .select("id", "size", "crc", "linked", F.coalesce("new", "shard").alias("shard"))), True
 
 
 def _even_out(state: DataFrame, shards: int, number: int) -> tuple[DataFrame, bool]:
@@ -112,8 +116,10 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 16) -> DataFr
     state = cut_lineage(rows.join(linked, "id", "left").select(
         "id", "size", "crc", F.coalesce("linked", F.lit(False)).alias("linked"),
         F.floor(evenly("id", F.lit("shard")) * shards).cast("int").alias("shard")))
-    for number in range(1, ROUNDS + 1):
-        state = _propagate(state, both, shards, number)
+    number, again = 1, True
+    while again:
+        state, again = _propagate(state, both, shards, number)
+        number += 1
     for number in range(6):
         state, again = _even_out(state, shards, number)
         if not again:
