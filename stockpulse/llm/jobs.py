@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import (
+    filter_audit,
+    main_text,
     mixing,
     passages,
     repetition,
@@ -17,6 +19,7 @@ from stockpulse.llm import (
     sharding,
     simhash,
     sketches,
+    token_alignment,
     toxicity,
     url_rules,
     weak_labels,
@@ -103,6 +106,26 @@ def token_round_trips(spark: SparkSession, root: str, model_file: str | None = N
     return found.select(F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens", "decoded")
 
 
+def token_alignments(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every document's tokens in a byte-level and a SentencePiece vocabulary, where they meet, and how usual their links are."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per source."""
+    return filter_audit.audit(spark, f"{root.rstrip('/')}/documents.parquet", _table(spark, root, "labels"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text and its length in characters."""
+    found = main_text.extract_main_text(_table(spark, root, "pages"), keep=("url",))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of all sources at weights 5, 2, 1 takes; short texts are wanted half as much."""
     found = mixing.mix(_table(spark, root, "documents"), (5, 2, 1), 3, F.when(F.col("size") < 50, 0.5).otherwise(1.0))
