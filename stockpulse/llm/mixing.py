@@ -21,8 +21,6 @@ from stockpulse.llm.running import evenly, running_totals
 from stockpulse.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Passes that fill what a document too long for the rest of a target leaves open.
-FILLS = 4
 
 
 def share_out(parts: DataFrame, total: Column, weight: str, cap: str, out: str, by: list[str]) -> DataFrame:
@@ -80,15 +78,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: in
     drawn = evenly("id", F.lit("mix"))
     odds = (drawn / (1 - drawn)) / (F.col("chance") / (1 - F.col("chance")))
     state = (rows.join(kinds, F.col("source").eqNullSafe(F.col("_source")) & (F.col("appeal") == F.col("_appeal")))
-             .withColumn("place", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(F.lit(1 - 1e-12)))
+             .withColumn("place", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(drawn))
              .withColumn("more", F.lit(0)).drop("_source", "_appeal", "appeal"))
-    for _ in range(FILLS):
+    # Again and again, as a document too long for the rest of a target leaves room for others.
+    while True:
         # Only documents that still fit take part; the others keep their place at no cost.
         fits = (F.col("more") == 0) & (F.col("chance") > 0) & (F.col("size") <= F.col("gap"))
         state = running_totals(state.withColumn("asked", F.when(fits, F.col("size")).otherwise(0)), ["source"], "place",
                                "asked", "before", ["id", "size"])
         took = fits & (F.col("before") + F.col("size") <= F.col("gap"))
         state = cut_lineage(state.withColumn("now", took.cast("int")).withColumn("more", F.col("more") + F.col("now")))
+        if not state.agg(F.max("now")).first()[0]:
+            break
         taken = state.groupBy("source").agg(F.sum(F.col("now") * F.col("size")).alias("_taken")).withColumnRenamed("source", "_source")
         state = (state.join(taken, F.col("source").eqNullSafe(F.col("_source")))
                  .withColumn("gap", F.col("gap") - F.col("_taken")).drop("_source", "_taken", "asked", "before", "now"))

@@ -205,6 +205,8 @@ def encode_texts(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
     data, offsets = text_bytes(column)
     n = len(offsets) - 1
     full = np.diff(offsets) > 0
+    if not offsets[-1]:
+        return np.zeros(0, dtype=np.int32), np.zeros(n + 1, dtype=np.int64)
     # The model sees one space before each text. Words begin at the first of their spaces; line feeds and the like,
     # which no longer piece holds, stand alone.
     size = offsets[-1] + full.sum()

@@ -42,6 +42,8 @@ SPACE = "▁"
 SLICE = 4_000_000
 # Stretches encoded as one text.
 JOINED = 500
+# Texts given to a library at once.
+PORTION = 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -66,7 +68,21 @@ class Side:
         self.decoded = decoded
         self.sizes = np.array([len(x) for x in decoded], dtype=np.int64)
 
-    def tokens(self, ids: np.ndarray, coarse: np.ndarray, exact: np.ndarray) -> Tokens:
+    def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, coarse ends in the joined bytes, and which of these are exact, as the library tells them."""
+        raise NotImplementedError
+
+    def encode(self, texts: list[bytes]) -> Tokens:
+        """All tokens. Few texts at a time, as the libraries' own results take much more room than arrays."""
+        found, at = [Tokens(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+        for begin in range(0, len(texts), PORTION):
+            portion = texts[begin:begin + PORTION]
+            tokens = self.refine(*self.spans(portion))
+            found.append(Tokens(tokens.ids, tokens.ends + at))
+            at += sum(map(len, portion))
+        return Tokens(np.concatenate([x.ids for x in found]), np.concatenate([x.ends for x in found]))
+
+    def refine(self, ids: np.ndarray, coarse: np.ndarray, exact: np.ndarray) -> Tokens:
         """Ends are ``coarse`` where ``exact``, else counted back in decoded bytes from the next exact end."""
         done = np.cumsum(self.sizes[ids])
         known = np.flatnonzero(exact)
@@ -96,7 +112,7 @@ class ByteSide(Side):
         entries = [self.model.id_to_token(i) or "" for i in range(self.model.get_vocab_size())]
         super().__init__([bytes(letters[c] for c in x) if all(c in letters for c in x) else x.encode() for x in entries])
 
-    def encode(self, texts: list[bytes]) -> Tokens:
+    def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = self.model.encode_batch([x.decode() for x in texts], add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, dtype=np.int64) for x in found])
         spans = np.fromiter(chain.from_iterable(chain.from_iterable(x.offsets for x in found)), np.int64, 2 * len(ids)).reshape(-1, 2)
@@ -106,7 +122,7 @@ class ByteSide(Side):
         starts = np.searchsorted(letters, np.cumsum([0, *map(len, texts)])[:-1])
         begin, end = (spans + np.repeat(starts, [len(x) for x in found])[:, None]).T
         # A token that shares its last character with the next one ends inside it.
-        return self.tokens(ids, letters[end], np.append(begin[1:] >= end[:-1], True)[:len(ids)])
+        return ids, letters[end], np.append(begin[1:] >= end[:-1], True)[:len(ids)]
 
 
 class PieceSide(Side):
@@ -123,14 +139,14 @@ class PieceSide(Side):
         super().__init__([bytes([int(p[1:-1], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode()
                           for i, p in enumerate(pieces)])
 
-    def encode(self, texts: list[bytes]) -> Tokens:
+    def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = [x.pieces for x in self.model.encode([x[1:].decode() for x in texts], return_type="proto", num_threads=1)]
         every = list(chain.from_iterable(found))
         ids, begin, end = (np.array(x, dtype=np.int64) for x in (
             [p.id for p in every], [p.begin for p in every], [p.end for p in every]))
         starts = np.cumsum([0, *map(len, texts)])[:-1]
         # Bytes of one character have an empty span but for the last; the added space may have one too.
-        return self.tokens(ids, end + 1 + np.repeat(starts, [len(x) for x in found]), end > begin)
+        return ids, end + 1 + np.repeat(starts, [len(x) for x in found]), end > begin
 
 
 @lru_cache(maxsize=1)

@@ -48,7 +48,7 @@ RULES = {
     "repeats": (0.20, 0.40),       # words in repeated three-word windows
     "doubled": (0.05, 0.20),       # words equal to the one before
     "odd_ends": (0.05, 0.20),      # words that end in a symbol or an exclamation or question mark
-    "long_words": (9.0, 12.0),     # mean bytes a word
+    "long_words": (9.0, 12.0),     # mean characters a word
 }
 # A rule's bad votes are taken to hit at most this part of the good documents.
 FALSE_ALARMS = 0.005
@@ -56,6 +56,16 @@ FALSE_ALARMS = 0.005
 MISSES = 0.8
 
 
+# Characters of three bytes or more are mostly of scripts without spaces between words: from this mean on, word length says nothing.
+WIDE = 2.5
+
+
+def word_lengths(w: Words) -> np.ndarray:
+    """Characters of each word."""
+    begun = np.concatenate([[0], np.cumsum(w.data & 0xC0 != 0x80)])
+    return begun[w.end] - begun[w.start]
+
+
 def shares(w: Words, hashes: np.ndarray) -> np.ndarray:
     """What the rules measure: one row per text, one column per rule."""
     n = np.maximum(w.counts, 1)
@@ -65,10 +75,12 @@ def shares(w: Words, hashes: np.ndarray) -> np.ndarray:
     doubled[1:] = hashes[1:] == hashes[:-1]
     doubled[w.first[:-1][w.counts > 0]] = False
     last = w.data[w.end - 1]
+    length = totals(word_lengths(w), w.first)
+    wide = totals(~GAP[w.data], w.offsets) >= WIDE * np.maximum(length, 1)
     return np.column_stack([capitals / letters, totals(SYMBOLS[w.data], w.offsets) / n,
                             totals(_MARK[w.data], w.offsets) / n, repeated_window_words(hashes, w.first) / n,
                             totals(doubled, w.first) / n, totals(SYMBOLS[last] | _MARK[last], w.first) / n,
-                            totals(~GAP[w.data], w.offsets) / n])
+                            np.where(wide, sum(RULES["long_words"]) / 2, length / n)])
 
 
 def votes(measured: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -114,7 +126,7 @@ def features(w: Words, hashes: np.ndarray, measured: np.ndarray) -> tuple[np.nda
     first, last = w.data[w.start], w.data[w.end - 1]
     second = w.data[np.minimum(w.start + 1, w.end - 1)]
     kind = _UPPER * 1 + _LOWER * 2 + _DIGIT * 3 + SYMBOLS * 4 + _MARK * 5
-    shape = kind[first] + 8 * kind[second] + 64 * kind[last] + 512 * np.minimum(w.end - w.start, 15)
+    shape = kind[first] + 8 * kind[second] + 64 * kind[last] + 512 * np.minimum(word_lengths(w), 15)
     step = np.floor(20 * measured / np.array([b for _, b in RULES.values()])).clip(0, 40).astype(np.uint64)
     figure = mix(step + np.uint64(1 << 40) + np.arange(len(RULES), dtype=np.uint64) * np.uint64(64)) % np.uint64(BINS)
     texts = np.repeat(np.arange(len(w.counts)), len(RULES))

@@ -81,5 +81,7 @@ def test_groups_and_counts_match_whole_texts(spark, files):
         assert r.n_best == sum(links[p] == most[p[1]] for p in pairs)
 
 
-def test_empty_table(spark, files):
+def test_no_text(spark, files):
+    rows = align(spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string").coalesce(1), *files).collect()
+    assert [tuple(r)[1:] for r in rows] == [(0, 0, 0, 0, 0, "")] * 2
     assert align(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
