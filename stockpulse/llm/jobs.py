@@ -109,10 +109,12 @@ def token_round_trips(spark: SparkSession, root: str, model_file: str | None = N
 def token_alignments(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every document's tokens in a byte-level and a SentencePiece vocabulary, where they meet, and how usual their links are."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    found = token_alignment.align(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
-                                  os.path.join(folder, "piece_bpe_32k.model"))
-    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
-                        F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    encoded = token_alignment.encode(_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
+    # Of the groups, the job keeps a digest only.
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return token_alignment.rate_links(encoded.withColumn("groups_sha256", digest).drop("groups")).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:

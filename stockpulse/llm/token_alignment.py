@@ -35,11 +35,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.llm.running import batches_of
 from stockpulse.llm.text_arrays import distinct, hash_ranges, slices, text_bytes
 from stockpulse.session import shared_dir
 
 SPACE = "▁"
-SLICE = 4_000_000
+SLICE = 3_000_000
+# Rows that a task handles at once.
+ROWS = 1000
 # Stretches encoded as one text.
 JOINED = 500
 # Texts given to a library at once.
@@ -93,9 +96,11 @@ class Side:
 
     def gives_back(self, texts: list[bytes], found: Tokens) -> np.ndarray:
         """Whether each text's tokens decode to it."""
+        joined = b"".join(map(self.decoded.__getitem__, found.ids.tolist()))
+        if joined == b"".join(texts):
+            return np.ones(len(texts), dtype=bool)
         at = np.cumsum([0, *map(len, texts)])
         spelled = np.concatenate([[0], np.cumsum(self.sizes[found.ids])])
-        joined = b"".join(map(self.decoded.__getitem__, found.ids.tolist()))
         bounds = spelled[np.searchsorted(found.ends, at, side="right")].tolist()
         return np.array([joined[x:y] == text for x, y, text in zip(bounds[:-1], bounds[1:], texts, strict=True)], dtype=bool)
 
@@ -142,11 +147,11 @@ class PieceSide(Side):
     def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = [x.pieces for x in self.model.encode([x[1:].decode() for x in texts], return_type="proto", num_threads=1)]
         every = list(chain.from_iterable(found))
-        ids, begin, end = (np.array(x, dtype=np.int64) for x in (
-            [p.id for p in every], [p.begin for p in every], [p.end for p in every]))
+        ids, end = np.array([p.id for p in every], dtype=np.int64), np.array([p.end for p in every], dtype=np.int64)
         starts = np.cumsum([0, *map(len, texts)])[:-1]
-        # Bytes of one character have an empty span but for the last; the added space may have one too.
-        return ids, end + 1 + np.repeat(starts, [len(x) for x in found]), end > begin
+        ends = end + 1 + np.repeat(starts, [len(x) for x in found])
+        # Of the bytes of one character, only the last has a span.
+        return ids, ends, np.diff(ends, prepend=0) > 0
 
 
 @lru_cache(maxsize=1)
@@ -251,48 +256,59 @@ def encode(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_
     return rows.mapInArrow(run, "id long, n_a long, n_b long, groups string, a array<int>, b array<int>")
 
 
-def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of a batch of encoded rows, each as one number, and where each row's begin."""
-    a, b = (batch.column(x) for x in "ab")
-    at = a.offsets.to_numpy().astype(np.int64)
-    return a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy(), at - at[0]
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Encoded rows, a few at once, with their linked pairs, each as one number, and where each row's begin."""
+    for whole in batches:
+        for begin in range(0, whole.num_rows, ROWS):
+            batch = whole.slice(begin, ROWS)
+            a, b = (batch.column(x) for x in "ab")
+            at = a.offsets.to_numpy().astype(np.int64)
+            yield batch, a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy(), at - at[0]
 
 
 def link_counts(encoded: DataFrame) -> DataFrame:
     """``pair`` (the ``a`` id times 2**32, plus the ``b`` id) and ``links``: how often it is linked in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, links = np.unique(_pairs(batch)[0], return_counts=True)
-            yield pa.record_batch([pa.array(pairs), pa.array(links)], names=["pair", "links"])
+        for _, pairs, _ in _pairs(batches):
+            different, links = np.unique(pairs, return_counts=True)
+            yield pa.record_batch([pa.array(different), pa.array(links)], names=["pair", "links"])
 
     return encoded.select("a", "b").mapInArrow(run, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
 
 
-def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row's tokens on both sides and how they meet.
-
-    ``id``; ``n_a``, ``n_b``: tokens of either side; ``n_links``: groups, and so
-    linked pairs; ``n_best``: links whose pair is the most frequent one of its
-    ``b`` id in the whole table; ``count_sum``: the links' frequencies added up;
-    ``groups``: the ids as ``a1,a2|b1;a3|b2``. The encodings are stored in the
-    session's shared folder first, as the links are counted in all texts before
-    any text gets its figures. Every executor must see both vocabulary files.
+def rate_links(encoded: DataFrame) -> DataFrame:
+    """Rows of :func:`encode` with figures of their links in place of ``a`` and ``b``; other columns stay.
+
+    ``n_links``: groups, and so linked pairs; ``n_best``: links whose pair is the
+    most frequent one of its ``b`` id in the whole table; ``count_sum``: the
+    links' frequencies added up. The rows are stored in the session's shared
+    folder first, as all links are counted before any row gets its figures.
     """
-    spark = docs.sparkSession
+    spark = encoded.sparkSession
     folder = f"{shared_dir(spark)}/token-alignment-{uuid.uuid4().hex}"
-    encode(docs, byte_file, piece_file, id_col, text_col).write.parquet(folder)
+    with batches_of(spark, ROWS):
+        encoded.write.parquet(folder)
     encoded = spark.read.parquet(folder)
     counts = link_counts(encoded).toPandas().sort_values("pair")
     best = (counts["links"] == counts.groupby(counts["pair"] & 0xFFFFFFFF)["links"].transform("max")).to_numpy(np.int64)
     known, often = counts["pair"].to_numpy(np.int64), counts["links"].to_numpy(np.int64)
+    others = [c for c in encoded.columns if c not in ("a", "b")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, at = _pairs(batch)
+        for batch, pairs, at in _pairs(batches):
             place = np.searchsorted(known, pairs)
             sums = [np.concatenate([[0], np.cumsum(x[place])]) for x in (best, often)]
             figures = [np.diff(at), *(x[at[1:]] - x[at[:-1]] for x in sums)]
-            yield pa.record_batch([*(batch.column(x) for x in ("id", "n_a", "n_b")), *map(pa.array, figures), batch.column("groups")],
-                                  names=["id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups"])
+            yield pa.record_batch([*(batch.column(c) for c in others), *map(pa.array, figures)],
+                                  names=[*others, "n_links", "n_best", "count_sum"])
+
+    types = [f"{c} {encoded.schema[c].dataType.simpleString()}" for c in others]
+    return encoded.mapInArrow(run, ", ".join([*types, "n_links long, n_best long, count_sum long"]))
 
-    return encoded.mapInArrow(run, "id long, n_a long, n_b long, n_links long, n_best long, count_sum long, groups string")
+
+def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row's tokens on both sides and how they meet: :func:`encode`, then :func:`rate_links`.
+
+    Every executor must see both vocabulary files.
+    """
+    return rate_links(encode(docs, byte_file, piece_file, id_col, text_col))

@@ -83,5 +83,5 @@ def test_groups_and_counts_match_whole_texts(spark, files):
 
 def test_no_text(spark, files):
     rows = align(spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string").coalesce(1), *files).collect()
-    assert [tuple(r)[1:] for r in rows] == [(0, 0, 0, 0, 0, "")] * 2
+    assert [(r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum, r.groups) for r in rows] == [(0, 0, 0, 0, 0, "")] * 2
     assert align(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
