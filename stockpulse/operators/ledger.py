@@ -105,6 +105,12 @@ def grid_days(calendar: DataFrame, lo, hi) -> DataFrame:
     )
 
 
+# Where the snapshot's columns come from: days of the grid, or intervals.
+_GRID_COLUMNS = {"snapshot_date": "full_date", "date_key": "date_key"}
+_BALANCE_COLUMNS = {"product_id": "product_id", "cumulative_received_qty": "cum_in", "cumulative_sold_qty": "cum_out",
+                    "quantity_on_hand": "on_hand"}
+
+
 @dataclass(frozen=True)
 class StockLedger:
     """Grid days plus per-product stock intervals.
@@ -138,6 +144,25 @@ class StockLedger:
         """Every product on every grid day: cumulative received, sold, on hand."""
         return self.expand()
 
+    def value_counts(self, column: str) -> DataFrame:
+        """``v`` and ``n``: each value of a column of :meth:`snapshot` and how many of its rows hold it.
+
+        Counted on intervals weighted by their days, and on grid days weighted
+        by the number of products, so no row per product and day is made.
+        """
+        if column in _GRID_COLUMNS:
+            products = self.intervals.where("from_idx = 1").agg(F.count(F.lit(1)).alias("n"))
+            return self.grid.select(F.col(_GRID_COLUMNS[column]).alias("v")).crossJoin(F.broadcast(products))
+        return self.intervals.groupBy(F.col(_BALANCE_COLUMNS[column]).alias("v")).agg(F.sum("days").alias("n"))
+
+    def null_counts(self, columns: tuple[str, ...]) -> DataFrame:
+        """One row with the number of NULLs in each column of :meth:`snapshot`."""
+        balances = self.intervals.agg(*(F.coalesce(F.sum(F.when(F.col(of).isNull(), F.col("days"))), F.lit(0)).cast("bigint").alias(c)
+                                        for c, of in _BALANCE_COLUMNS.items()), F.count_if(F.col("from_idx") == 1).alias("_products"))
+        days = self.grid.agg(*(F.count_if(F.col(of).isNull()).alias(f"_{c}") for c, of in _GRID_COLUMNS.items()))
+        counts = balances.crossJoin(days)
+        return counts.select(*((F.col(f"_{c}") * F.col("_products")).alias(c) if c in _GRID_COLUMNS else F.col(c) for c in columns))
+
     def overlapping(self) -> DataFrame:
         """Intervals that share a day with another one of their product; a sound ledger has none."""
         order = Window.partitionBy("product_id").orderBy("from_idx", "to_idx")

@@ -5,7 +5,9 @@ on write; these jobs check them instead and return violation counts (the
 build refuses to hide a violation, it publishes and reports it). Every audit
 is a distributed aggregate or anti join: no key list is collected.
 
-``tables`` is a mapping from warehouse table name to DataFrame.
+``tables`` is a mapping from warehouse table name to DataFrame. The stock
+snapshot may also be given as its :class:`StockLedger`: the orphan, foreign-key
+and not-null audits then count on intervals, without a row per product and day.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions import trimmed
+from stockpulse.operators.ledger import StockLedger
 from stockpulse.schemas import (
     DUPLICATE_PAIRS,
     FOREIGN_KEYS,
@@ -32,21 +35,28 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str, check_name: str) -> DataFrame:
+def _value_counts(table: DataFrame | StockLedger, column: str) -> DataFrame:
+    """``v`` and ``n``: each value of a column and how many rows hold it."""
+    if isinstance(table, StockLedger):
+        return table.value_counts(column)
+    return table.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def orphan_keys(child: DataFrame | StockLedger, column: str, parent: DataFrame, key: str, check_name: str) -> DataFrame:
     """Distinct child values with no parent row; a NULL child value is one orphan row."""
-    values = child.select(F.col(column).alias("v")).distinct()
+    values = _value_counts(child, column).select("v")
     parents = parent.select(F.col(key).alias("v")).distinct()
     missing = values.join(parents, "v", "left_anti")
     return missing.select(F.lit(check_name).alias("check_name"), F.col("v").cast("string").alias("orphan_key"))
 
 
-def orphan_audit(tables: Mapping[str, DataFrame],
+def orphan_audit(tables: Mapping[str, DataFrame | StockLedger],
                  checks: Iterable[tuple[str, str, str, str]] = ORPHAN_CHECKS) -> DataFrame:
     """All orphan checks, named ``child.column``."""
     return _union_all([orphan_keys(tables[c], col, tables[p], key, f"{c}.{col}") for c, col, p, key in checks])
 
 
-def foreign_key_audit(tables: Mapping[str, DataFrame],
+def foreign_key_audit(tables: Mapping[str, DataFrame | StockLedger],
                       keys: Iterable[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
     """Per foreign key: child rows (repeats included) whose non-NULL value has no parent.
 
@@ -55,8 +65,7 @@ def foreign_key_audit(tables: Mapping[str, DataFrame],
     """
     parts = []
     for child, col, parent, key in keys:
-        counts = tables[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(
-            F.count(F.lit(1)).alias("n"))
+        counts = _value_counts(tables[child], col).where("v is not null")
         parents = tables[parent].select(F.col(key).alias("v")).distinct()
         missing = counts.join(parents, "v", "left_anti")
         parts.append(missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
@@ -79,12 +88,13 @@ def primary_key_audit(tables: Mapping[str, DataFrame],
     return _union_all(parts)
 
 
-def not_null_audit(tables: Mapping[str, DataFrame],
+def not_null_audit(tables: Mapping[str, DataFrame | StockLedger],
                    required: Iterable[tuple[str, tuple[str, ...]]] = REQUIRED_COLUMNS) -> DataFrame:
     """NULL counts of required columns: one scan per table, then unpivoted."""
     parts = []
     for table, cols in required:
-        counts = tables[table].agg(*[
+        rows = tables[table]
+        counts = rows.null_counts(cols) if isinstance(rows, StockLedger) else rows.agg(*[
             F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols])
         long = counts.unpivot([], list(cols), "column_name", "violations")
         parts.append(long.select(F.lit(table).alias("table_name"), "column_name", "violations"))

@@ -131,15 +131,18 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str)
         "dim_date": wh.calendar_extended}, out)
     written = {name: tables.read_version(spark, rec) for name, rec in pending.items()}
     built = _WrittenWarehouse(spark, written)
-    pending["fact_inventory_snapshot"] = _publish_snapshot(built.ledger.materialised(),
-                                                          f"{out}/fact_inventory_snapshot",
-                                                          commit=False)
+    ledger = built.ledger.materialised()
+    pending["fact_inventory_snapshot"] = _publish_snapshot(ledger, f"{out}/fact_inventory_snapshot", commit=False)
     written["fact_inventory_snapshot"] = tables.read_version(spark, pending["fact_inventory_snapshot"],
                                                              _snapshot_schema(spark))
+    # The snapshot's own rows follow from its ledger, so its checks run on that; intervals that share a day
+    # of their product are what would repeat a key.
+    compact = written | {"fact_inventory_snapshot": ledger}
+    shared = ledger.expand(ledger.overlapping())
     audits = {
-        "audit_primary_key": quality.primary_key_audit(written),
-        "audit_not_null": quality.not_null_audit(written),
-        "audit_foreign_key": quality.foreign_key_audit(written),
+        "audit_primary_key": quality.primary_key_audit(written | {"fact_inventory_snapshot": shared}),
+        "audit_not_null": quality.not_null_audit(compact),
+        "audit_foreign_key": quality.foreign_key_audit(compact),
     }
     pending.update(_publish_all(audits, out))
     for record in pending.values():

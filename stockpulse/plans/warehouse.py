@@ -141,10 +141,10 @@ class Warehouse:
         return self.typed() | {"fact_sales": self.sales_keyed, "fact_receipt": self.receipts_keyed,
                                "dim_date": self.calendar_extended}
 
-    def audit_tables(self) -> dict[str, DataFrame]:
+    def audit_tables(self) -> dict[str, DataFrame | StockLedger]:
         """The eight warehouse tables the audits check, repeats kept.
 
-        Several checks read the snapshot, so its ledger is computed once and
-        checkpointed rather than once per check.
+        The snapshot comes as its ledger, computed once and checkpointed, as
+        several checks read it.
         """
-        return self.keyed_tables() | {"fact_inventory_snapshot": self.ledger.materialised().snapshot()}
+        return self.keyed_tables() | {"fact_inventory_snapshot": self.ledger.materialised()}

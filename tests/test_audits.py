@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
 from stockpulse.operators import quality
 from stockpulse.plans.warehouse import Warehouse
 from tests.helpers import product, raw_tables, receipt, sale
@@ -23,6 +27,29 @@ def _wh(spark):
     return Warehouse(spark, raw)
 
 
+def test_the_ledger_answers_like_its_dense_snapshot(spark):
+    ledger = _wh(spark).ledger.materialised()
+    # Two faults planted in the intervals: one without a product, one with an unknown one.
+    broken = ledger.intervals.withColumn("product_id", F.when(F.col("product_id") == "A", None).when(
+        F.col("product_id") == "B", "Q").otherwise(F.col("product_id")))
+    ledger = replace(ledger, intervals=broken)
+    names = ("snapshot_date", "date_key", "product_id", "cumulative_received_qty", "cumulative_sold_qty", "quantity_on_hand")
+    dense = ledger.snapshot()
+    for name in names:
+        counted = {r.v: r.n for r in ledger.value_counts(name).collect()}
+        assert counted == {r[0]: r[1] for r in dense.groupBy(name).count().collect()}, name
+    assert ledger.null_counts(names).first().asDict() == {n: dense.where(F.col(n).isNull()).count() for n in names}
+    tables = _wh(spark).audit_tables()
+    whole, compact = ({(r[0], r[1]) for r in quality.foreign_key_audit(tables | {"fact_inventory_snapshot": t}).collect()} for t in (dense, ledger))
+    assert whole == compact and ("fact_inventory_snapshot.product_id", 3) in compact
+
+
+def test_no_audit_plan_makes_a_row_per_product_and_day(spark):
+    tables = _wh(spark).audit_tables()
+    for audit in (quality.orphan_audit, quality.foreign_key_audit, quality.not_null_audit):
+        assert "Generate explode(sequence(from_idx" not in audit(tables)._jdf.queryExecution().toString()
+
+
 def test_orphans_report_null_keys_and_missing_parents(spark):
     got = {(r.check_name, r.orphan_key) for r in quality.orphan_audit(_wh(spark).audit_tables()).collect()}
     assert ("dim_product.supplier_id", None) in got
@@ -45,7 +72,8 @@ def test_foreign_keys_let_null_pass(spark):
 
 def test_repeated_keys_and_nulls(spark):
     tables = _wh(spark).audit_tables()
-    pk = {(r.table_name, r.key_columns): r.violations for r in quality.primary_key_audit(tables).collect()}
+    whole = tables | {"fact_inventory_snapshot": tables["fact_inventory_snapshot"].snapshot()}
+    pk = {(r.table_name, r.key_columns): r.violations for r in quality.primary_key_audit(whole).collect()}
     assert pk[("dim_supplier", "supplier_id")] == 1
     assert pk[("fact_sales", "row_id")] == 1
     assert pk[("dim_date", "full_date")] == 0
