@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions import trimmed
 from stockpulse.operators import calendar as cal
-from stockpulse.operators import explore, planning, quality, sales, stock, supply
+from stockpulse.operators import demand, explore, planning, quality, sales, stock, supply
 from stockpulse.operators.ledger import stock_intervals as _stock_intervals
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_TABLES, SUM_MONEY, TYPED_NAME
@@ -506,3 +506,37 @@ def calendar_catch_up(spark: SparkSession, root: str) -> DataFrame:
     missing = cal.missing_days(stored, [(wh.fact_sales, "order_date"), (wh.fact_sales, "actual_ship_date"),
                                         (wh.fact_receipt, "receipt_date")])
     return stored if missing is None else table_append(missing, location)
+
+
+# ---- customers and demand ----------------------------------------------------
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers still buying after so many days since their first order."""
+    return demand.customer_retention(_wh(spark, root).fact_sales)
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's details over time, recovered from their sales lines."""
+    return demand.customer_history(_wh(spark, root).fact_sales)
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue by revenue: the few products that bring most of it, the middle and the rest."""
+    wh = _wh(spark, root)
+    return demand.product_abc_classes(wh.dim_product, wh.fact_sales)
+
+
+def safety_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Stock that covers demand during 95% of the waits for a delivery, per product."""
+    wh = _wh(spark, root)
+    return demand.safety_stock(wh.fact_purchase, wh.fact_receipt, wh.fact_sales)
+
+
+def demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each product's monthly demand moved to a lasting new level."""
+    return demand.demand_shifts(_wh(spark, root).fact_sales)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of products that five orders or more contain, against chance."""
+    return demand.products_bought_together(_wh(spark, root).fact_sales)

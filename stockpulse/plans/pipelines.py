@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +27,9 @@ from stockpulse.sources.raw import read_raw, read_raw_tables, stage_csv
 
 WAREHOUSE_TABLES = ("dim_supplier", "dim_customer", "dim_product", "fact_purchase", "fact_receipt",
                     "fact_sales", "dim_date", "fact_inventory_snapshot")
-SNAPSHOT_PARTITION = "snapshot_year"
+# The snapshot is stored by year and by bucket of products, so that a late movement rewrites only its product's bucket.
+SNAPSHOT_PARTITION = ("snapshot_year", "product_bucket")
+PRODUCT_BUCKETS = 16
 INTERVALS = "_intervals"
 
 
@@ -53,10 +56,6 @@ def _snapshot_schema(spark: SparkSession) -> StructType:
     return StructType.fromDDL(SNAPSHOT_DDL)
 
 
-def _empty_snapshot(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SNAPSHOT_DDL)
-
-
 # ---- staging ---------------------------------------------------------------
 
 def stage_extracts(spark: SparkSession, csv_root: str, out: str) -> dict[str, DataFrame]:
@@ -165,23 +164,28 @@ class _WrittenWarehouse(Warehouse):
 
 # ---- snapshot publish and refresh ------------------------------------------
 
-def _years(ledger: StockLedger) -> list[int]:
-    """Calendar years with ledger rows (a handful of values from a calendar-sized table)."""
-    if ledger.intervals.isEmpty():
-        return []
-    return sorted(r[0] for r in ledger.grid.select(F.year("full_date")).distinct().collect())
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(PRODUCT_BUCKETS)).cast("int")
+
+
+def _cells(ledger: StockLedger) -> list[tuple[int, int]]:
+    """Calendar years and product buckets with ledger rows: every product has rows on every grid day."""
+    buckets = sorted(r[0] for r in ledger.intervals.select(_bucket()).distinct().collect())
+    years = sorted(r[0] for r in ledger.grid.select(F.year("full_date")).distinct().collect()) if buckets else []
+    return [(y, b) for y in years for b in buckets]
 
 
 def _publish_snapshot(ledger: StockLedger, location: str, commit: bool = True,
-                      rows: DataFrame | None = None, years: list[int] | None = None,
+                      rows: DataFrame | None = None, cells: list[tuple[int, int]] | None = None,
                       keep: dict[str, str] | None = None) -> dict:
-    """Write ledger rows partitioned by year, with the interval form named in the same commit."""
+    """Write ledger rows by year and product bucket, with the interval form named in the same commit."""
+    year, bucket = SNAPSHOT_PARTITION
     snap = ledger.snapshot() if rows is None else rows
-    snap = snap.withColumn(SNAPSHOT_PARTITION, F.year("snapshot_date"))
-    years = _years(ledger) if years is None else years
+    snap = snap.withColumn(year, F.year("snapshot_date")).withColumn(bucket, _bucket())
+    cells = _cells(ledger) if cells is None else cells
     companion = tables.publish(stock_intervals(ledger), f"{location}/{INTERVALS}", commit=False)
-    record = tables.publish(snap.sortWithinPartitions(SNAPSHOT_PARTITION, "snapshot_date", "product_id"),
-                            location, partition_by=SNAPSHOT_PARTITION, values=years, keep=keep, commit=False,
+    record = tables.publish(snap.sortWithinPartitions(*SNAPSHOT_PARTITION, "snapshot_date", "product_id"),
+                            location, partition_by=SNAPSHOT_PARTITION, values=cells, keep=keep, commit=False,
                             extra={"intervals": companion["parts"][""]})
     if commit:
         tables.commit(ledger.grid.sparkSession, record)
@@ -248,30 +252,33 @@ def first_changed_day(old_intervals: DataFrame, new_intervals: DataFrame) -> Dat
 def snapshot_refresh(ledger: StockLedger, location: str) -> DataFrame:
     """Bring the stored snapshot at ``location`` up to date with ``ledger``.
 
-    The stored and the current ledgers are compared in interval form; year
-    partitions before the earliest changed day are carried over as they are
-    and only the later ones are rewritten (a late row changes its product
-    from its date on; a wider grid changes every product at that end). The
-    result equals a full rebuild. Without a stored snapshot it publishes one.
+    The stored and the current ledgers are compared in interval form. A late
+    row changes its product from its date on: only that product's bucket is
+    rewritten, from that year on. A wider grid changes every product at that
+    end. All other folders are carried over as they are, and the result equals a
+    full rebuild. Without a stored snapshot it publishes one.
     """
     spark = ledger.grid.sparkSession
     previous = tables.current_commit(spark, location)
     if previous is None:
         return snapshot_publish(ledger, location)
-    new_iv = stock_intervals(ledger)
-    changed = first_changed_day(_stored_intervals(spark, location, previous), new_iv)
-    earliest = changed.agg(F.min("first_changed").alias("d")).first().d
-    years = _years(ledger)
-    if earliest is None:
+    changed = first_changed_day(_stored_intervals(spark, location, previous), stock_intervals(ledger))
+    # At most one row per bucket.
+    since = {r.bucket: r.year for r in changed.groupBy(_bucket().alias("bucket")).agg(
+        F.min(F.year("first_changed")).alias("year")).collect()}
+    if not since:
         return tables.read_table(spark, location, _snapshot_schema(spark))
-    redo = [y for y in years if y >= earliest.year]
-    keep = {str(y): previous["parts"][str(y)] for y in years if y < earliest.year and str(y) in previous["parts"]}
-    missing = [y for y in years if y < earliest.year and str(y) not in previous["parts"]]
-    redo = sorted(set(redo) | set(missing))
-    start = F.make_date(F.lit(min(redo)), F.lit(1), F.lit(1)) if redo else None
-    rows = ledger.expand(ledger.intervals.where(F.col("valid_to") >= start)).where(
-        F.col("snapshot_date") >= start) if redo else _empty_snapshot(spark)
-    _publish_snapshot(ledger, location, rows=rows, years=redo, keep=keep)
+    cells = _cells(ledger)
+    for year, bucket in cells:
+        if tables.part_name((year, bucket)) not in previous["parts"]:
+            since[bucket] = min(year, since.get(bucket, year))
+    redo = [(y, b) for y, b in cells if y >= since.get(b, y + 1)]
+    keep = {name: previous["parts"][name] for name in (tables.part_name(c) for c in cells if c not in set(redo))}
+    starts = F.broadcast(spark.createDataFrame([(b, date(y, 1, 1)) for b, y in since.items()], "bucket int, start date"))
+    late = ledger.intervals.join(starts, _bucket() == F.col("bucket")).where("valid_to >= start").drop("bucket", "start")
+    rows = (ledger.expand(late).join(starts, _bucket() == F.col("bucket")).where("snapshot_date >= start")
+            .drop("bucket", "start"))
+    _publish_snapshot(ledger, location, rows=rows, cells=redo, keep=keep)
     return tables.read_table(spark, location, _snapshot_schema(spark))
 
 

@@ -68,13 +68,18 @@ def current_commit(spark: SparkSession, location: str) -> dict | None:
     return json.loads(spark.read.text(newest.path).first().value)
 
 
-def publish(df: DataFrame, location: str, partition_by: str | None = None,
+def part_name(value: tuple | object) -> str:
+    """How a commit names the folder of a partition value, or of one value for each partition column."""
+    return "/".join(map(str, value)) if isinstance(value, tuple) else str(value)
+
+
+def publish(df: DataFrame, location: str, partition_by: str | tuple[str, ...] | None = None,
             values: list | None = None, keep: dict[str, str] | None = None, commit: bool = True,
             extra: dict | None = None) -> dict:
     """Write ``df`` as a new version of the table at ``location`` and commit it.
 
-    With ``partition_by``, each value becomes its own folder; ``values``
-    lists the values ``df`` holds (when the caller knows them, which saves a
+    With ``partition_by``, each value (a tuple for several columns) becomes its
+    own folder; ``values`` lists the values ``df`` holds (when the caller knows them, which saves a
     listing pass) and ``keep`` names folders of an earlier version
     (value -> path) to carry over unchanged. With ``commit=False`` the version
     is written but stays invisible until :func:`commit` is called with the
@@ -89,12 +94,14 @@ def publish(df: DataFrame, location: str, partition_by: str | None = None,
         df.write.mode("errorifexists").parquet(base)
         parts = {"": base}
     else:
-        df.write.mode("errorifexists").partitionBy(partition_by).parquet(base)
+        columns = (partition_by,) if isinstance(partition_by, str) else partition_by
+        df.write.mode("errorifexists").partitionBy(*columns).parquet(base)
         if values is None:
-            values = [r[0] for r in spark.read.parquet(base).select(partition_by).distinct().collect()]
+            values = [tuple(r) for r in spark.read.parquet(base).select(*columns).distinct().collect()]
         parts = dict(keep or {})
         for value in values:
-            parts[str(value)] = f"{base}/{partition_by}={value}"
+            levels = value if isinstance(value, tuple) else (value,)
+            parts[part_name(value)] = "/".join([base, *(f"{c}={v}" for c, v in zip(columns, levels, strict=True))])
     record = {"location": location, "version": version, "parts": parts, "extra": extra or {}}
     if commit:
         _commit(spark, location, version, parts, extra)

@@ -12,6 +12,7 @@ from stockpulse.plans.warehouse import Warehouse
 from stockpulse.sources import tables
 from stockpulse.sources.raw import read_raw_tables
 from stockpulse.testing import row_multiset
+from tests.helpers import sale
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +37,10 @@ def test_publish_is_atomic_and_restartable(spark, raw, scratch):
     again = pipelines.snapshot_publish(ledger, loc)
     assert _rows(again) == want
     parts = tables.current_commit(spark, loc)["parts"]
-    assert sorted(parts) == ["2014", "2015", "2016", "2017", "2018"]
-    assert all(p.endswith(f"snapshot_year={y}") for y, p in parts.items())
+    assert {name.split("/")[0] for name in parts} == {"2014", "2015", "2016", "2017", "2018"}
+    for name, folder in parts.items():
+        year, bucket = name.split("/")
+        assert folder.endswith(f"snapshot_year={year}/product_bucket={bucket}")
 
 
 def _split(raw, keep):
@@ -58,8 +61,22 @@ def test_refresh_after_new_days_rewrites_only_the_last_year(spark, raw, scratch)
     refreshed = pipelines.snapshot_refresh(full, loc)
     assert _rows(refreshed) == _rows(full.snapshot())
     after = tables.current_commit(spark, loc)["parts"]
-    assert after["2015"] == before["2015"]
-    assert after["2018"] != before.get("2018")
+    assert all(after[name] == before[name] for name in before if name.startswith("2015"))
+    assert all(after[name] != before.get(name) for name in after if name.startswith("2018"))
+
+
+def test_a_late_row_rewrites_only_its_products_bucket(spark, raw, scratch):
+    loc = os.path.join(scratch, "snapshot")
+    pipelines.snapshot_publish(Warehouse(spark, raw).ledger, loc)
+    before = tables.current_commit(spark, loc)["parts"]
+    # One sale dated in 2017 arrives late (made up for the test).
+    known = raw["raw_dim_product"].select(F.trim("product_id").alias("p")).orderBy("p").first().p
+    late = spark.createDataFrame([sale(10**9, known, "2017-03-05", 3)], raw["raw_fact_sales"].schema)
+    full = Warehouse(spark, dict(raw) | {"raw_fact_sales": raw["raw_fact_sales"].unionByName(late)}).ledger
+    assert _rows(pipelines.snapshot_refresh(full, loc)) == _rows(full.snapshot())
+    after = tables.current_commit(spark, loc)["parts"]
+    rewritten = {name for name in after if after[name] != before[name]}
+    assert {name.split("/")[0] for name in rewritten} == {"2017", "2018"} and len({name.split("/")[1] for name in rewritten}) == 1
 
 
 def test_refresh_with_late_rows_equals_rebuild(spark, raw, scratch):

@@ -57,4 +57,5 @@ def test_every_report_job_has_a_reference():
     report_jobs = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == jobs.__name__ and not n.startswith("_")}
     assert report_jobs - set(reference_names()) == {
-        "approx_column_cardinality", "demand_forecast", "on_hand_by_product", "table_preview"}
+        "approx_column_cardinality", "demand_forecast", "demand_shifts", "on_hand_by_product", "products_bought_together",
+        "table_preview"}
