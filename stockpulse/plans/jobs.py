@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions import trimmed
 from stockpulse.operators import calendar as cal
-from stockpulse.operators import demand, explore, planning, quality, sales, stock, supply
+from stockpulse.operators import customers, demand, explore, planning, quality, sales, stock, supply
 from stockpulse.operators.ledger import stock_intervals as _stock_intervals
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_TABLES, SUM_MONEY, TYPED_NAME
@@ -520,6 +520,12 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return demand.customer_history(_wh(spark, root).fact_sales)
 
 
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """Customers kept under several ids put together, with their revenue."""
+    wh = _wh(spark, root)
+    return customers.customer_master(wh.dim_customer, wh.fact_sales)
+
+
 def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue by revenue: the few products that bring most of it, the middle and the rest."""
     wh = _wh(spark, root)

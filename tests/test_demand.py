@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stockpulse.operators import demand
+from stockpulse.operators import customers, demand
 from stockpulse.plans.warehouse import Warehouse
 from tests.helpers import product, raw_tables, receipt, sale
 
@@ -42,6 +42,18 @@ def test_history_fills_gaps_and_joins_equal_days(spark):
     assert [(r.valid_from, r.valid_to, r.city) for r in got] == [(D(2016, 1, 1), D(2016, 1, 31), "Ulm"), (D(2016, 2, 1), None, "Bonn")]
 
 
+def test_names_one_slip_apart_are_one_customer(spark):
+    names = {"C1": "Ann Smith", "C2": "ann  smiht ", "C3": "An Smith", "C4": "Ann Smyth", "C5": "Ann Smytha", "C6": "Bob Jones", "C7": "Nora Smith",
+             "C8": "Ann Smith", "C9": "Bbo Jones", "D1": "Ann Smiths"}
+    places = {"C8": ("Town", None), "D1": ("Other", "State")}
+    rows = [(i, n, "Consumer", "East", *places.get(i, (" TOWN" if i == "C3" else "Town", "State")), "United States") for i, n in names.items()]
+    wh = Warehouse(spark, raw_tables(spark, raw_dim_customer=rows, raw_fact_sales=[
+        sale(1, "A", "2016-01-01", 1, customer="C2"), sale(2, "A", "2016-01-01", 1, customer="C5"), sale(2, "A", "2016-01-01", 1, customer="C5"),
+        sale(3, "A", "2016-01-01", 1, customer="C9", amount=None)]))
+    got = {r.master_customer_id: (r.customer_ids, int(r.revenue)) for r in customers.customer_master(wh.dim_customer, wh.fact_sales).collect()}
+    assert got == {"C1": (["C1", "C2", "C3", "C4", "C5"], 20), "C6": (["C6", "C9"], 0), "C7": (["C7"], 0), "C8": (["C8"], 0), "D1": (["D1"], 0)}
+
+
 def test_classes_end_where_the_revenue_before_reaches_the_bound(spark):
     wh = Warehouse(spark, raw_tables(spark, raw_dim_product=[product(p, "X") for p in ("A", "B", "C ", "D", "E")], raw_fact_sales=[
         sale(1, "B", "2016-01-01", 1, amount="$80.00"), sale(2, "A", "2016-01-01", 1, amount="$10.00"),
