@@ -153,7 +153,7 @@ def demand_shifts(sales: DataFrame) -> DataFrame:
         cuts = best_cuts(series)
         ends = [0, *cuts, len(series)]
         means = [float(series[a:b].mean()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        return pd.DataFrame({"product_id": product["product_id"].iloc[0], "month": [months[c].date() for c in cuts],
+        return pd.DataFrame({"product_id": product["product_id"].iloc[0], "month": pd.Series([months[c].date() for c in cuts], dtype=object),
                              "mean_before": means[:-1], "mean_after": means[1:]})
 
     return monthly.groupBy("product_id").applyInPandas(shifts, "product_id string, month date, mean_before double, mean_after double")

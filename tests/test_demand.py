@@ -95,9 +95,10 @@ def test_cuts_match_a_search_of_all_cuts():
 def test_a_planted_shift_is_dated(spark):
     rows = [sale(100 * m + k, "A" if k else "B", f"{2015 + m // 12}-{m % 12 + 1:02d}-05", 1, quantity=5 if m < 14 else 20)
             for m in range(24) for k in range(2)]
-    rows = [r for r in rows if "B" not in r or r[0] < 200]  # B sells in the first two months only
+    rows += [sale(5000 + m, "C", f"2016-{m + 1:02d}-07", 1, quantity=1) for m in range(0, 12, 11)]  # C never shifts for long
     got = {r.product_id: r for r in demand.demand_shifts(_sales(spark, rows)).collect()}
     assert (got["A"].month, got["A"].mean_before, got["A"].mean_after) == (D(2016, 3, 1), 5.0, 20.0)
+    assert set(got) == {"A", "B"}
 
 
 def test_sets_of_products_match_counting_every_set(spark):
