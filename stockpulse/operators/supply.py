@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.functions import exact_ratio
+from stockpulse.functions import exact_ratio, trimmed
+from stockpulse.operators.ledger import StockLedger
 from stockpulse.operators.loads import once
+from stockpulse.operators.stock import stockout_episodes
 
 
 def receipts_per_order(receipts: DataFrame) -> DataFrame:
@@ -69,3 +71,27 @@ def purchase_receipt_reconciliation(purchases: DataFrame, receipts: DataFrame) -
     return out.select("purchase_order_id", "product_id", "supplier_id", "status", "order_quantity",
                       received.alias("received_quantity"), n.cast("bigint").alias("receipts"),
                       state.alias("fill_state"))
+
+
+def stockout_causes(ledger: StockLedger, receipts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per run of stockout days: the purchase order that ended it, and how many of its days that order was late.
+
+    A run ends with units received on the following day. Of the known orders
+    they came from, the one expected first counts, then the smallest id. A run
+    that lasts to the ledger's last day has not ended, so later receipts are
+    left out. The orders are reduced to one per product and day before they
+    meet the runs.
+    """
+    came = receipts.where("received_quantity > 0").select(
+        trimmed("product_id").alias("product_id"), "receipt_date", "purchase_order_id").dropDuplicates()
+    inside = F.broadcast(ledger.grid.select(F.col("full_date").alias("receipt_date")))  # one row a calendar day
+    expected = F.col("expected_delivery_date")
+    orders = purchases.select("purchase_order_id", "supplier_id", "expected_delivery_date")
+    enders = came.join(inside, "receipt_date", "left_semi").join(orders, "purchase_order_id").groupBy(
+        "product_id", F.date_sub("receipt_date", 1).alias("end_date")).agg(
+        F.min(F.struct(expected.isNull(), expected, "purchase_order_id", "supplier_id")).alias("order"))
+    due = F.col("order.expected_delivery_date")
+    late = F.when(due.isNotNull(), F.greatest(F.datediff("end_date", F.greatest("start_date", due)) + 1, F.lit(0)))
+    return stockout_episodes(ledger).join(enders, ["product_id", "end_date"], "left").select(
+        "product_id", "start_date", "end_date", "days", "order.purchase_order_id", "order.supplier_id",
+        late.alias("late_days"))

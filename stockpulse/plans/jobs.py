@@ -480,6 +480,12 @@ def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     return planning.replenishment_plan(wh.dim_product, wh.fact_receipt, wh.fact_sales, wh.fact_purchase)
 
 
+def stockout_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of stockout days with the purchase order that ended it and the days it came late."""
+    wh = _wh(spark, root)
+    return supply.stockout_causes(wh.ledger, wh.fact_receipt, wh.fact_purchase)
+
+
 def cost_of_goods_sold(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and first-in-first-out cost of units shipped, per product and month."""
     wh = _wh(spark, root)

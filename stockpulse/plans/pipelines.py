@@ -301,7 +301,7 @@ def merge_by_key(extract: DataFrame, location: str, key: str, position: str | No
         latest = latest.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*cols)).alias("r")).select("r.*")
     else:
         latest = extract.groupBy(key).agg(F.max_by(F.struct(*cols), position).alias("r")).select("r.*")
-    tables.upsert(latest, location, [key])
+    tables.upsert(latest, location, [key], tables.by_neighbours(key))
     return tables.read_table(spark, location, latest.schema)
 
 

@@ -11,9 +11,9 @@ A commit names the data folders of its version. A table partitioned by a
 column (the snapshot by year) can therefore reuse the unchanged partition
 folders of the previous version and rewrite only the changed ones.
 
-A table kept by key (:func:`upsert`) grows by what each batch changed: a batch
-writes its own rows only, and readers take the newest row of every key. Every
-so often the parts are folded into one.
+A table kept by key (:func:`upsert`) works the same way: its rows lie in folders
+that follow from their keys, and a merge joins and rewrites only the folders
+that its batch touches.
 
 Only Spark's own reader and writer touch the storage, so the same code runs
 on a local disk, HDFS or an object store. One job at a time may write to a
@@ -25,15 +25,17 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockpulse.session import cut_lineage
+
 _COMMITS = "_commits"
-# Parts of a table kept by key that are folded into one.
-_FOLD_AT = 50
+_FOLDER = "_folder"
 
 
 def _new_version() -> str:
@@ -97,7 +99,7 @@ def publish(df: DataFrame, location: str, partition_by: str | tuple[str, ...] |
         columns = (partition_by,) if isinstance(partition_by, str) else partition_by
         df.write.mode("errorifexists").partitionBy(*columns).parquet(base)
         if values is None:
-            values = [tuple(r) for r in spark.read.parquet(base).select(*columns).distinct().collect()]
+            values = [tuple(r) for r in spark.read.schema(df.schema).parquet(base).select(*columns).distinct().collect()]
         parts = dict(keep or {})
         for value in values:
             levels = value if isinstance(value, tuple) else (value,)
@@ -116,17 +118,14 @@ def commit(spark: SparkSession, record: dict) -> None:
 def read_version(spark: SparkSession, record: dict, schema: StructType | None = None) -> DataFrame:
     """The rows of a written (possibly not yet committed) version."""
     paths = list(record["parts"].values())
+    if schema is None and "schema" in record.get("extra", {}):
+        schema = StructType.fromJson(record["extra"]["schema"])
     reader = spark.read if schema is None else spark.read.schema(schema)
     if not paths:
         if schema is None:
             raise ValueError("the table has no rows and no schema was given")
         return spark.createDataFrame([], schema)
-    rows, extra = reader.parquet(*paths), record.get("extra") or {}
-    if len(paths) > 1 and "keys" in extra:
-        part = F.regexp_extract("_metadata.file_path", r".*/(v\d{20}-[0-9a-f]{8})/", 1)
-        rows = (rows.select(*extra["keys"], F.struct(*rows.columns).alias("_row"), part.alias("_part"))
-                .groupBy(*extra["keys"]).agg(F.max_by("_row", "_part").alias("_row")).select("_row.*"))
-    return rows.where(extra["only"]) if extra.get("only") else rows
+    return reader.parquet(*paths)
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
@@ -154,6 +153,8 @@ def table_append(df: DataFrame, location: str) -> DataFrame:
     """
     spark = df.sparkSession
     previous = current_commit(spark, location)
+    if previous and "schema" in previous["extra"]:
+        raise ValueError(f"{location} is kept by key; use upsert")
     version = _new_version()
     base = f"{location}/{version}"
     df.write.mode("errorifexists").parquet(base)
@@ -163,21 +164,48 @@ def table_append(df: DataFrame, location: str) -> DataFrame:
     return read_table(spark, location, df.schema)
 
 
-def upsert(rows: DataFrame, location: str, keys: list[str], only: str | None = None) -> dict:
+def by_neighbours(key: str) -> Column:
+    """Folder for rows with numbered ids (``1234567``, ``RC-00001234567``): ten million neighbours lie together.
+
+    Ids are handed out in order, so a new extract touches the last folders and
+    a re-sent row only its own.
+    """
+    text = F.col(key).cast("string")
+    return F.pmod(F.xxhash64(text.substr(F.lit(1), F.greatest(F.length(text) - 7, F.lit(0)))), F.lit(4096))
+
+
+def by_month(day: str) -> Column:
+    """Folder for rows kept by day: those of a month lie together."""
+    return F.year(day) * 12 + F.month(day)
+
+
+def upsert(rows: DataFrame, location: str, keys: list[str], folder: Column | None = None,
+           only: str | None = None) -> dict:
     """Replace the stored rows whose ``keys`` match ``rows`` (NULL matches NULL) and add the rest.
 
-    ``rows`` must hold each key once. Only they are written; applying the same
-    rows twice gives the same table, which makes replayed stream batches
-    harmless. Readers see the rows for which the condition ``only`` holds, so
-    a row that no longer meets it takes its key out of the table.
+    ``rows`` must hold each key once. ``folder`` is a whole number that follows
+    from the keys (by default one of 16, by hash) and must stay the same for a
+    table. Only folders that ``rows`` touch are read and written again, so the
+    cost follows the batch. Applying the same rows twice gives the same table,
+    which makes replayed stream batches harmless. A row for which the
+    condition ``only`` does not hold takes its key out of the table. The
+    returned commit record lists the rewritten folders under ``changed``.
     """
     spark = rows.sparkSession
-    previous = current_commit(spark, location)
-    extra = {"keys": keys, "only": only}
-    record = publish(rows, location, commit=False, extra=extra)
-    if previous is not None:
-        record["parts"] = previous["parts"] | {record["version"]: record["parts"][""]}
-    commit(spark, record)
-    if len(record["parts"]) < _FOLD_AT:
-        return record
-    return publish(read_version(spark, record, rows.schema), location, extra=extra)
+    folder = F.pmod(F.xxhash64(*keys), F.lit(16)) if folder is None else folder
+    folder = F.coalesce(folder.cast("int"), F.lit(-1))
+    schema = rows.schema
+    rows = cut_lineage(rows.withColumn(_FOLDER, folder))
+    touched = {str(r[0]) for r in rows.select(_FOLDER).distinct().collect()}
+    stored = (current_commit(spark, location) or {"parts": {}})["parts"]
+    merged = rows if only is None else rows.where(only)
+    old = [path for name, path in stored.items() if name in touched]
+    if old:
+        sent = rows.select(*(F.col(k).alias(f"_sent_{k}") for k in keys))
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_sent_{k}")) for k in keys))
+        rest = spark.read.schema(schema).parquet(*old).join(sent, same, "left_anti")
+        merged = rest.withColumn(_FOLDER, folder).unionByName(merged)
+    record = publish(merged.hint("rebalance", _FOLDER), location, partition_by=_FOLDER,
+                     keep={name: path for name, path in stored.items() if name not in touched},
+                     extra={"schema": schema.jsonValue()})
+    return record | {"changed": [name for name in record["parts"] if name in touched]}

@@ -17,11 +17,11 @@ without it to keep running with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions import trimmed
-from stockpulse.operators.loads import load_fact_receipt, load_fact_sales
+from stockpulse.operators.loads import load_fact_purchase, load_fact_receipt, load_fact_sales
 from stockpulse.schemas import RAW_SCHEMAS, SUM_MONEY
 from stockpulse.sources import tables
 
@@ -52,9 +52,10 @@ def _run(query_builder, checkpoint: str, available_now: bool, interval: str = "1
     return query
 
 
-def _upsert_batches(stream: DataFrame, location: str, keys: list[str], checkpoint: str, available_now: bool):
+def _upsert_batches(stream: DataFrame, location: str, keys: list[str], checkpoint: str, available_now: bool,
+                    folder: Column | None = None):
     def apply(batch: DataFrame, _epoch: int) -> None:
-        tables.upsert(batch, location, keys)
+        tables.upsert(batch, location, keys, folder)
     return _run(stream.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
 
 
@@ -99,7 +100,8 @@ def daily_movements(spark: SparkSession, sales_landing: str, receipts_landing: s
     """Keep units in and out per product and day current at ``out``; late rows update their day."""
     daily = _movements(spark, sales_landing, receipts_landing, files_per_batch).groupBy(
         "movement_date", "product_id").agg(F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out"))
-    return _upsert_batches(daily, out, ["movement_date", "product_id"], checkpoint, available_now)
+    return _upsert_batches(daily, out, ["movement_date", "product_id"], checkpoint, available_now,
+                           tables.by_month("movement_date"))
 
 
 def on_hand(spark: SparkSession, sales_landing: str, receipts_landing: str, out: str, checkpoint: str,
@@ -119,10 +121,12 @@ def negative_stock_days(spark: SparkSession, sales_landing: str, receipts_landin
 
     Daily totals are kept at ``out + '/_daily'``. Each batch recomputes the
     balances of the products it touched (a running sum over that product's
-    movement days, bounded by the calendar) and stores them; readers see the
-    negative ones, so a late receipt retracts alerts and a late sale adds them.
+    movement days, bounded by the calendar) and stores the negative ones, so a
+    late receipt retracts alerts and a late sale adds them. Both tables lie in
+    folders by product; a batch reads and writes those of its products.
     """
     daily_loc, alerts_loc = f"{out}/_daily", f"{out}/alerts"
+    by_product = F.pmod(F.xxhash64("product_id"), F.lit(16))
     daily = (_movements(spark, sales_landing, receipts_landing, files_per_batch)
              .where(F.col("movement_date").isNotNull())
              .groupBy("product_id", "movement_date")
@@ -130,11 +134,12 @@ def negative_stock_days(spark: SparkSession, sales_landing: str, receipts_landin
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         batch = batch.persist()  # read twice, and each reading would run the stateful plan
-        tables.upsert(batch, daily_loc, ["product_id", "movement_date"])
-        rows = tables.read_table(spark, daily_loc, batch.schema).join(batch.select("product_id").distinct(), "product_id", "left_semi")
+        stored = tables.upsert(batch, daily_loc, ["product_id", "movement_date"], by_product)
+        near = stored | {"parts": {name: stored["parts"][name] for name in stored["changed"]}}
+        rows = tables.read_version(spark, near).join(batch.select("product_id").distinct(), "product_id", "left_semi")
         w = Window.partitionBy("product_id").orderBy("movement_date").rowsBetween(Window.unboundedPreceding, 0)
         balances = rows.select("product_id", "movement_date", F.sum(F.col("qty_in") - F.col("qty_out")).over(w).alias("balance"))
-        tables.upsert(balances, alerts_loc, ["product_id", "movement_date"], only="balance < 0")
+        tables.upsert(balances, alerts_loc, ["product_id", "movement_date"], by_product, only="balance < 0")
         batch.unpersist()
 
     return _run(daily.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
@@ -148,7 +153,49 @@ def sales_by_day_category(spark: SparkSession, sales_landing: str, out: str, che
         F.sum("sales").cast(SUM_MONEY).alias("total_sales"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.coalesce(F.col("actual_qty_sold").cast("bigint"), F.lit(0).cast("bigint"))).alias("units_sold"))
-    return _upsert_batches(agg, out, ["order_date", "category"], checkpoint, available_now)
+    return _upsert_batches(agg, out, ["order_date", "category"], checkpoint, available_now,
+                           tables.by_month("order_date"))
+
+
+def overdue_purchases(spark: SparkSession, purchases_landing: str, receipts_landing: str, out: str,
+                      checkpoint: str, files_per_batch: int | None = None, available_now: bool = True):
+    """Keep purchase orders that still wait for their first receipt current at ``out``.
+
+    An order and its receipts meet under the order's id, whichever comes first,
+    and only their largest values are kept, so a row delivered twice changes
+    nothing. The first receipt takes the order out of the table. No timer has
+    to fire when an order falls due: :func:`read_overdue` compares the waiting
+    orders with the latest day seen, which is stored beside them.
+    """
+    order = F.struct("expected_delivery_date", trimmed("product_id").alias("product_id"), "supplier_id",
+                     F.coalesce(F.lower("status") == "cancelled", F.lit(False)).alias("cancelled"))
+    orders = load_fact_purchase(extract_stream(spark, purchases_landing, "raw_fact_purchase", files_per_batch)).select(
+        "purchase_order_id", F.col("order_date").alias("day"), order.alias("placed"), F.lit(False).alias("received"))
+    arrivals = load_fact_receipt(extract_stream(spark, receipts_landing, "raw_fact_receipt", files_per_batch)).select(
+        "purchase_order_id", F.col("receipt_date").alias("day"), F.lit(True).alias("received"))
+    states = orders.unionByName(arrivals, allowMissingColumns=True).groupBy("purchase_order_id").agg(
+        F.max("placed").alias("placed"), F.max("received").alias("received"), F.max("day").alias("day"))
+
+    def apply(batch: DataFrame, _epoch: int) -> None:
+        batch = batch.persist()  # read twice, and each reading would run the stateful plan
+        tables.upsert(batch.select("purchase_order_id", "placed.*", "received"), f"{out}/waiting", ["purchase_order_id"],
+                      tables.by_neighbours("purchase_order_id"),
+                      only="not received and not cancelled and expected_delivery_date is not null")
+        days = batch.select("day")
+        if tables.table_exists(spark, f"{out}/today"):
+            days = days.unionByName(tables.read_table(spark, f"{out}/today"))
+        tables.table_replace(days.agg(F.max("day").alias("day")), f"{out}/today")
+        batch.unpersist()
+
+    return _run(states.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+
+
+def read_overdue(spark: SparkSession, out: str) -> DataFrame:
+    """Purchase orders past their expected delivery date without any receipt, on the latest day seen."""
+    today = F.broadcast(tables.read_table(spark, f"{out}/today"))  # one row
+    return (tables.read_table(spark, f"{out}/waiting").join(today, F.col("expected_delivery_date") < F.col("day"))
+            .select("purchase_order_id", "product_id", "supplier_id", "expected_delivery_date",
+                    F.datediff("day", "expected_delivery_date").alias("days_overdue")))
 
 
 def read_stream_table(spark: SparkSession, location: str) -> DataFrame:

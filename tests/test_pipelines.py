@@ -194,20 +194,33 @@ def test_refresh_of_a_snapshot_stored_without_intervals(spark, raw, scratch):
     assert _rows(pipelines.snapshot_refresh(full, loc)) == _rows(full.snapshot())
 
 
-def test_upsert_writes_only_its_own_rows(spark, scratch, monkeypatch):
+def test_upsert_rewrites_only_the_folders_it_touches(spark, scratch):
     loc = os.path.join(scratch, "t")
     schema = "k int, v string"
-    tables.upsert(spark.createDataFrame([(i, "old") for i in range(5)] + [(None, "old")], schema), loc, ["k"])
+    tables.upsert(spark.createDataFrame([(i, "old") for i in range(5)] + [(None, "old")], schema), loc, ["k"], F.col("k"))
+    before = tables.current_commit(spark, loc)["parts"]
     few = spark.createDataFrame([(1, "new"), (None, "new"), (9, "new")], schema)
     for _ in range(2):  # a batch that is played again changes nothing
-        record = tables.upsert(few, loc, ["k"])
-        assert spark.read.parquet(record["parts"][record["version"]]).count() == 3
+        record = tables.upsert(few, loc, ["k"], F.col("k"))
+        assert sorted(record["changed"]) == ["-1", "1", "9"]
+        assert {name for name, path in record["parts"].items() if before.get(name) == path} == {"0", "2", "3", "4"}
         got = {r.k: r.v for r in tables.read_table(spark, loc).collect()}
         assert got == {0: "old", 1: "new", 2: "old", 3: "old", 4: "old", None: "new", 9: "new"}
-    monkeypatch.setattr(tables, "_FOLD_AT", 2)
-    record = tables.upsert(few.where("k = 9").withColumn("v", F.lit("last")), loc, ["k"])
-    assert len(record["parts"]) == 1
-    assert {r.k: r.v for r in tables.read_table(spark, loc).collect()} == got | {9: "last"}
+    with pytest.raises(ValueError):
+        tables.table_append(few, loc)
+
+
+def test_upsert_takes_out_rows_that_no_longer_qualify(spark, scratch):
+    loc = os.path.join(scratch, "t")
+    for value, left in ((-1, 2), (1, 0)):
+        tables.upsert(spark.createDataFrame([(1, value), (2, value)], "k int, v int"), loc, ["k"], only="v < 0")
+        assert tables.read_table(spark, loc).count() == left
+
+
+def test_neighbouring_ids_share_a_folder(spark):
+    ids = spark.createDataFrame([("RC-00001234567",), ("RC-00009999999",), ("RC-00010000000",), ("7",), (None,)], "id string")
+    folders = [r[0] for r in ids.select(tables.by_neighbours("id")).collect()]
+    assert folders[0] == folders[1] != folders[2] and folders[3] is not None
 
 
 def test_merge_keeps_the_line_of_the_later_file(spark, scratch):

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from stockpulse.operators import planning
+from stockpulse.operators import planning, supply
 from stockpulse.operators.calendar import calendar_build, missing_days
 from stockpulse.plans.warehouse import Warehouse
 from tests.helpers import product, raw_tables, receipt, sale
@@ -98,3 +98,23 @@ def test_calendar_needs_only_days_it_lacks(spark):
     new = missing_days(days, [(facts, "d")])
     assert [r.date_key for r in new.orderBy("date_key").collect()] == [20160104, 20160105]
     assert missing_days(days.unionByName(new), [(facts, "d")]) is None
+
+
+def test_stockouts_are_laid_to_the_order_that_ended_them(spark):
+    def order(po, due):
+        return (po, "A", "SPL-OFF-100", "Supplier", "2015-12-01", due, 5, "$1.00", "$5.00", "Received")
+
+    tables = Warehouse(spark, raw_tables(
+        spark, raw_dim_product=[product("A", "X")],
+        raw_fact_purchase=[order("P1", "2016-01-04"), order("P2", None), order("P3", "2016-02-20")],
+        raw_fact_receipt=[receipt(1, "A", "2016-01-01", 5, "P0"), receipt(2, " A", "2016-01-07", 5, "P2"),
+                          receipt(3, "A", "2016-01-07", 1, "P1"), receipt(4, "A", "2016-01-12", 5, "P3"),
+                          receipt(5, "A", "2016-01-16", 3, "P9")],
+        raw_fact_sales=[sale(1, "A", "2016-01-02", 5), sale(2, "A", "2016-01-10", 6), sale(3, "A", "2016-01-14", 5),
+                        sale(4, "A", "2016-01-18", 3), sale(5, "A", "2016-01-19", 0)]))
+    rows = supply.stockout_causes(tables.ledger, tables.fact_receipt, tables.fact_purchase).orderBy("start_date").collect()
+    assert [(r.start_date.day, r.end_date.day, r.days, r.purchase_order_id, r.late_days) for r in rows] == [
+        (2, 6, 5, "P1", 3),     # due on the 4th, came on the 7th
+        (10, 11, 2, "P3", 0),   # came before it was due
+        (14, 15, 2, None, None),  # ended by an unknown order
+        (18, 19, 2, None, None)]  # not ended yet

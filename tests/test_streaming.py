@@ -71,3 +71,26 @@ def test_revenue_by_day_and_category_keeps_null_groups(spark, scratch):
     live.sales_by_day_category(spark, sales, out, os.path.join(scratch, "ck"))
     got = {r.category: (r.total_sales, r.lines, r.units_sold) for r in live.read_stream_table(spark, out).collect()}
     assert got == {"X": (Decimal("1000.50"), 2, 3), None: (Decimal("2.00"), 1, 1)}
+
+
+def test_overdue_purchases_are_withdrawn_by_their_receipt(spark, scratch):
+    orders, receipts, out, ck = (os.path.join(scratch, p) for p in ("p", "r", "out", "ck"))
+
+    def order(po, day, due, status="Open"):
+        return (po, " A", "SPL-OFF-100", "Supplier", day, due, 5, "$1.00", "$5.00", status)
+
+    def alerts():
+        live.overdue_purchases(spark, orders, receipts, out, ck)
+        return {r.purchase_order_id: (r.product_id, r.days_overdue) for r in live.read_overdue(spark, out).collect()}
+
+    _land(spark, orders, "raw_fact_purchase", "d1", [
+        order("P1", "2016-01-01", "2016-01-05"), order("P2", "2016-01-01", "2016-01-08", None),
+        order("P3", "2016-01-01", "2016-01-02", "CANCELLED"), order("P4", "2016-01-01", None),
+        order("P5", "2016-01-10", "2016-01-10")])
+    # The receipt of P6 comes before the order itself.
+    _land(spark, receipts, "raw_fact_receipt", "d1", [receipt(1, "A", "2016-01-03", 1, "P6")])
+    assert alerts() == {"P1": ("A", 5), "P2": ("A", 2)}
+    _land(spark, orders, "raw_fact_purchase", "d2", [order("P6", "2016-01-01", "2016-01-02")])
+    _land(spark, receipts, "raw_fact_receipt", "d2", [receipt(2, "A", "2016-01-12", None, "P1")] * 2)
+    assert alerts() == {"P2": ("A", 4), "P5": ("A", 2)}
+    assert alerts() == {"P2": ("A", 4), "P5": ("A", 2)}
