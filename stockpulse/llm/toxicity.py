@@ -37,7 +37,10 @@ LOOK_ALIKES = dict(zip("аеорсухіјѕһԁԛԝкмтвнαοευικνρτ
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 FOLD = str.maketrans({**dict.fromkeys("\t\n\r\x0b\x0c!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~", " "), **LOOK_ALIKES, **STAND_INS})
 
+# Letters of a word's beginning; shorter words count whole.
 SHORTEST, LONGEST = 4, 10
+# Toxic texts that an entry must be in.
+LEAST = 3
 
 
 def fold(text: str) -> str:
@@ -93,15 +96,20 @@ class ToxicityModel:
         return rows.mapInArrow(run, "id long, score double")
 
 
+def _of_word(word: str) -> list[str]:
+    """What can be an entry for a word: its beginnings, or, if it is short, the whole word with the space after it."""
+    return [word[:k] for k in range(SHORTEST, min(len(word), LONGEST) + 1)] or [f"{word} "]
+
+
 def _beginnings(text: str) -> set[str]:
-    """The beginnings of a folded text's words, each once."""
-    return {word[:k] for word in set(text.split()) for k in range(SHORTEST, min(len(word), LONGEST) + 1)}
+    """What can be an entry for a folded text's words, each once."""
+    return {part for word in set(text.split()) for part in _of_word(word)}
 
 
 def _around(model: ToxicityModel, text: str) -> set[str]:
     """The two-word phrases of a folded text that hold an entry."""
     words = text.split()
-    hit = [any(word[:k] in model.entries for k in range(SHORTEST, LONGEST + 1)) for word in words]
+    hit = [any(part in model.entries for part in _of_word(word)) for word in words]
     return {f"{words[i]} {words[i + 1]}" for i in range(len(words) - 1) if hit[i] or hit[i + 1]}
 
 
@@ -125,14 +133,17 @@ def _count(sample: DataFrame, parts, least: int) -> list[tuple[str, int, int]]:
 def choose_entries(counts: list[tuple[str, int, int]], toxic: int, other: int) -> dict[str, float]:
     """Beginnings surely commoner in toxic texts, with the logarithm of how much; of nested ones, the one that says most.
 
+    The weight is what the odds surely exceed, so a word that was in few texts, perhaps by chance, weighs little.
+
     A longer beginning replaces a shorter one if it is nearly as frequent in
     toxic texts; else the shorter one stands for all its continuations.
     """
     strong = {}
     for part, t, n in counts:
         odds = math.log((t + 0.5) / (toxic + 1)) - math.log((n + 0.5) / (other + 1))
-        if odds - 1.64 * math.sqrt(1 / (t + 0.5) + 1 / (n + 0.5)) > math.log(2):
-            strong[part] = (t, odds)
+        sure = odds - 1.64 * math.sqrt(1 / (t + 0.5) + 1 / (n + 0.5))
+        if sure > math.log(2):
+            strong[part] = (t, sure)
     kept: dict[str, float] = {}
     for part in sorted(strong, key=lambda p: (-len(p), p)):
         longer = [k for k in kept if k.startswith(part)]
@@ -178,8 +189,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: st
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
         return ToxicityModel()
-    # An entry is in three toxic texts at least, and in a hundredth of them.
-    model = ToxicityModel(choose_entries(_count(sample, _beginnings, max(3, toxic // 100)), toxic, other))
+    model = ToxicityModel(choose_entries(_count(sample, _beginnings, LEAST), toxic, other))
     phrases = _count(sample, lambda text: _around(model, text), 2)
     model.exceptions = tuple(sorted(phrase for phrase, t, n in phrases if not t and n >= 2))
 
