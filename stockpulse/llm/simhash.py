@@ -35,6 +35,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 # Rows of the index compared at once.
 _BLOCK = 200_000
+# Fingerprints under one variant that are compared pair by pair; more are parted first.
+_CROWD = 256
 
 
 def _fingerprints(words: int):
@@ -82,40 +84,73 @@ def fingerprints(docs: DataFrame, words: int = 3, id_col: str = "doc_id", text_c
     return rows.mapInArrow(_fingerprints(words), "id long, fingerprint long")
 
 
-def _linked(max_distance: int):
-    def links(key: np.ndarray, value: np.ndarray) -> pa.RecordBatch | None:
-        a, b = [], []
-        rows = np.arange(len(key))
-        step = 0
-        while len(rows):
-            step += 1
-            rows = rows[rows + step < len(key)]
-            rows = rows[key[rows] == key[rows + step]]
-            near = rows[np.bitwise_count(value[rows] ^ value[rows + step]) <= max_distance]
-            a.append(near)
-            b.append(near + step)
-            if sum(map(len, a)) > 10 * _BLOCK:  # keep what connects them, not every pair
-                x, y = spanning_links(np.concatenate(a), np.concatenate(b), len(key))
-                a, b = [x], [y]
-        x, y = spanning_links(np.concatenate(a), np.concatenate(b), len(key)) if a else (rows, rows)
+def _near_in_groups(group: np.ndarray, value: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of near values in the same group, as links that connect them; ``group`` is sorted."""
+    a, b = [], []
+    rows = np.arange(len(group))
+    step = 0
+    while len(rows):
+        step += 1
+        rows = rows[rows + step < len(group)]
+        rows = rows[group[rows] == group[rows + step]]
+        near = rows[np.bitwise_count(value[rows] ^ value[rows + step]) <= max_distance]
+        a.append(near)
+        b.append(near + step)
+        if sum(map(len, a)) > 10 * _BLOCK:  # keep what connects them, not every pair
+            x, y = spanning_links(np.concatenate(a), np.concatenate(b), len(group))
+            a, b = [x], [y]
+    return spanning_links(np.concatenate(a), np.concatenate(b), len(group)) if a else (rows, rows)
+
+
+def _others(value: np.ndarray, segment: np.ndarray, width: int, parts: int) -> Iterator[np.ndarray]:
+    """The bits outside each value's segment, cut into ``parts``."""
+    start = segment.astype(np.uint64) * np.uint64(width)
+    size = np.minimum(np.uint64(width), np.uint64(64) - start)
+    turn = (start + size) % np.uint64(64)
+    rest = (value >> turn | value << (np.uint64(64) - turn) % np.uint64(64)) & ((np.uint64(1) << (np.uint64(64) - size)) - np.uint64(1))
+    each = -(-(64 - int(size.min())) // parts)
+    for part in range(parts):
+        yield rest >> np.uint64(part * each) & np.uint64((1 << each) - 1)
+
+
+def _linked(max_distance: int, width: int):
+    def links(key: np.ndarray, value: np.ndarray, segment: np.ndarray) -> pa.RecordBatch | None:
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        size = np.diff(np.r_[first, len(key)])
+        crowded = np.repeat(size > _CROWD, size)
+        x, y = _near_in_groups(key[~crowded], value[~crowded], max_distance)
+        a, b = [value[~crowded][x]], [value[~crowded][y]]
+        if crowded.any():
+            # Of max_distance + 1 parts of the other bits, two near values have one in common.
+            keys, values = key[crowded], value[crowded]
+            for part in _others(values, segment[crowded], width, max_distance + 1):
+                order = np.lexsort((part, keys))
+                k, p, v = keys[order], part[order], values[order]
+                group = np.cumsum(np.r_[False, (k[1:] != k[:-1]) | (p[1:] != p[:-1])])
+                x, y = _near_in_groups(group, v, max_distance)
+                a.append(v[x])
+                b.append(v[y])
+        x, y = np.concatenate(a), np.concatenate(b)
         if not len(x):
             return None
-        return pa.record_batch([pa.array(value[x].view(np.int64)), pa.array(value[y].view(np.int64))], names=["a", "b"])
+        return pa.record_batch([pa.array(x.view(np.int64)), pa.array(y.view(np.int64))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values, held = [], [], 0
+        keys, values, segments, held = [], [], [], 0
         for batch in batches:
             keys.append(batch.column("variant").to_numpy())
             values.append(batch.column("fingerprint").to_numpy().view(np.uint64))
+            segments.append(batch.column("segment").to_numpy())
             held += batch.num_rows
             if held < _BLOCK:
                 continue
-            key, value = np.concatenate(keys), np.concatenate(values)
+            key, value, segment = np.concatenate(keys), np.concatenate(values), np.concatenate(segments)
             cut = int(np.searchsorted(key, key[-1]))  # the last variant may go on in the next batch
-            if cut and (made := links(key[:cut], value[:cut])) is not None:
+            if cut and (made := links(key[:cut], value[:cut], segment[:cut])) is not None:
                 yield made
-            keys, values, held = [key[cut:]], [value[cut:]], 0
-        if keys and (made := links(np.concatenate(keys), np.concatenate(values))) is not None:
+            keys, values, segments, held = [key[cut:]], [value[cut:]], [segment[cut:]], 0
+        if keys and (made := links(
+                np.concatenate(keys), np.concatenate(values), np.concatenate(segments))) is not None:
             yield made
     return run
 
@@ -136,9 +171,9 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
                 .select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit"))
                 .withColumn("segment", segment)
                 .withColumn("kept", F.expr(f"fingerprint & (case segment {inside} end) & ~shiftleft(1L, bit)"))
-                .select(F.xxhash64("kept", "bit").alias("variant"), "fingerprint"))
+                .select(F.xxhash64("kept", "bit").alias("variant"), "fingerprint", "segment"))
     return (variants.repartition("variant").sortWithinPartitions("variant")
-            .mapInArrow(_linked(max_distance), "a long, b long").distinct())
+            .mapInArrow(_linked(max_distance, width), "a long, b long").distinct())
 
 
 def _signed(x: int) -> str:
