@@ -3,6 +3,9 @@
 Names may differ by one typing slip. A name and all its forms with one letter
 left out meet by an equality-join inside a city, so no two names are compared
 that have nothing in common.
+
+The joins are merge joins: Spark judges a table by its compressed files, and a
+customer's many forms would look small enough to be gathered on the driver.
 """
 
 from __future__ import annotations
@@ -35,12 +38,12 @@ def same_customer_links(customers: DataFrame) -> DataFrame:
     people = customers.select("customer_id", F.coalesce(_plain("customer_name"), F.lit("")).alias("name"), _plain("city").alias("city"),
                               _plain("state").alias("state")).where("city is not null and state is not null")
     first = people.groupBy("name", "city", "state").agg(F.min("customer_id").alias("a"))
-    equal = people.join(first, ["name", "city", "state"]).select("a", F.col("customer_id").alias("b"))
+    equal = people.join(first.hint("merge"), ["name", "city", "state"]).select("a", F.col("customer_id").alias("b"))
     forms = first.where("name != ''").select("a", "city", "state", F.explode(F.expr(_FORMS)).alias("f")).select("a", "city", "state", "f.*")
     other = forms.select("city", "state", "form", F.col("a").alias("b"), F.col("place").alias("place_b"), F.col("letter").alias("letter_b"))
     one_longer = (F.col("place") == 0) | (F.col("place_b") == 0)
     swapped = (F.abs(F.col("place") - F.col("place_b")) == 1) & (F.col("letter") == F.col("letter_b"))
-    slips = forms.join(other, ["city", "state", "form"]).where("a < b").where(one_longer | (F.col("place") == F.col("place_b")) | swapped)
+    slips = forms.join(other.hint("merge"), ["city", "state", "form"]).where("a < b").where(one_longer | (F.col("place") == F.col("place_b")) | swapped)
     return equal.unionByName(slips.select("a", "b")).where("a != b").distinct()
 
 
@@ -53,10 +56,10 @@ def group_ids(ids: DataFrame, links: DataFrame) -> DataFrame:
     both = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     now = cut_lineage(ids.distinct().toDF("id").withColumn("master", F.col("id")))
     while True:
-        near = both.join(now, both["b"] == now["id"]).groupBy("a").agg(F.min("master").alias("near"))
-        met = now.join(near, now["id"] == near["a"], "left").select("id", "master", F.least("master", "near").alias("low"))
+        near = both.join(now.hint("merge"), both["b"] == now["id"]).groupBy("a").agg(F.min("master").alias("near"))
+        met = now.join(near.hint("merge"), now["id"] == near["a"], "left").select("id", "master", F.least("master", "near").alias("low"))
         masters = now.select(F.col("id").alias("low"), F.col("master").alias("above"))
-        new = cut_lineage(met.join(masters, "low", "left").select("id", "master", F.least("low", "above").alias("new")))
+        new = cut_lineage(met.join(masters.hint("merge"), "low", "left").select("id", "master", F.least("low", "above").alias("new")))
         now = new.select("id", F.col("new").alias("master"))
         if new.where("new != master").isEmpty():
             return now

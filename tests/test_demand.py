@@ -54,6 +54,13 @@ def test_names_one_slip_apart_are_one_customer(spark):
     assert got == {"C1": (["C1", "C2", "C3", "C4", "C5"], 20), "C6": (["C6", "C9"], 0), "C7": (["C7"], 0), "C8": (["C8"], 0), "D1": (["D1"], 0)}
 
 
+def test_customer_names_are_never_gathered_on_the_driver(spark):
+    links = customers.same_customer_links(Warehouse(spark, raw_tables(spark, raw_dim_customer=[
+        ("C1", "Ann Smith", "Consumer", "East", "Town", "State", "United States")])).dim_customer)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_classes_end_where_the_revenue_before_reaches_the_bound(spark):
     wh = Warehouse(spark, raw_tables(spark, raw_dim_product=[product(p, "X") for p in ("A", "B", "C ", "D", "E")], raw_fact_sales=[
         sale(1, "B", "2016-01-01", 1, amount="$80.00"), sale(2, "A", "2016-01-01", 1, amount="$10.00"),
