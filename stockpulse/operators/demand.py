@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -159,19 +160,39 @@ def demand_shifts(sales: DataFrame) -> DataFrame:
     return monthly.groupBy("product_id").applyInPandas(shifts, "product_id string, month date, mean_before double, mean_after double")
 
 
+def longer_sets(found: DataFrame, min_baskets: int) -> DataFrame:
+    """``basket``, ``items`` and ``n``: sets one item longer than those of ``found`` (``basket``, ``items``) in ``min_baskets`` or more.
+
+    A basket joins two of its sets that differ in the last item only. Each set
+    that is frequent enough arises once a basket, as all its parts are frequent too.
+    """
+    ends = found.groupBy("basket", F.expr("slice(items, 1, size(items) - 1)").alias("start")).agg(
+        F.sort_array(F.collect_list(F.element_at("items", -1))).alias("ends")).where(F.size("ends") > 1)
+    pairs = ends.select("basket", "start", "ends", F.posexplode("ends").alias("place", "end")).select(
+        "basket", "start", "end", F.explode(F.expr("slice(ends, place + 2, size(ends))")).alias("next"))
+    sets = pairs.select("basket", F.concat("start", F.array("end", "next")).alias("items"))
+    counts = sets.groupBy("items").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    return sets.join(counts, "items")
+
+
 def products_bought_together(sales: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Sets of two or more products that ``min_orders`` orders or more contain, with support and lift (by FP-growth)."""
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = cut_lineage(sales.groupBy("order_id").agg(F.collect_set(trimmed("product_id")).alias("items")))
-    orders = baskets.count()
-    # Half an order less than the least, so that rounding can't drop a set.
-    share = min(1.0, (min_orders - 0.5) / max(orders, 1))
-    sets = cut_lineage(FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets.select(
-        F.sort_array("items").alias("products"), F.col("freq").alias("orders")).where(F.col("orders") >= min_orders))
-    single = sets.where(F.size("products") == 1).select(F.col("products")[0].alias("product"), (F.col("orders") / orders).alias("share"))
-    by_chance = F.aggregate(F.sort_array(F.collect_list("share")), F.lit(1.0), lambda a, b: a * b)
+    """Sets of two or more products that ``min_orders`` orders or more contain, with support and lift.
+
+    Sets grow by one product a pass, inside the orders that contain them, so
+    that tasks hold no more than the sets of one order at a time.
+    """
+    lines = cut_lineage(sales.select("order_id", trimmed("product_id").alias("product")).distinct())
+    orders = lines.select("order_id").distinct().count()
+    single = cut_lineage(lines.where("product is not null").groupBy("product").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
+                         .withColumn("item", F.monotonically_increasing_id()))
+    found = lines.join(single, "product").select(F.col("order_id").alias("basket"), F.array("item").alias("items"))
+    passes = []
+    while not passes or not found.isEmpty():
+        found = cut_lineage(longer_sets(found, min_orders))
+        passes.append(found.select("items", "n").distinct())
+    by_chance = F.aggregate(F.sort_array(F.collect_list(F.col("of") / orders)), F.lit(1.0), lambda a, b: a * b)
     support = F.col("orders") / orders
-    return (sets.where(F.size("products") > 1).select("*", F.explode("products").alias("product")).join(single, "product")
-            .groupBy("products", "orders").agg(by_chance.alias("_chance"))
+    members = reduce(DataFrame.unionByName, passes).select("items", F.col("n").alias("orders"), F.explode("items").alias("item"))
+    return (members.join(single.select("item", "product", F.col("n").alias("of")), "item").groupBy("items", "orders")
+            .agg(F.sort_array(F.collect_list("product")).alias("products"), by_chance.alias("_chance"))
             .select("products", "orders", support.alias("support"), (support / F.col("_chance")).alias("lift")))

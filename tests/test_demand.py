@@ -123,3 +123,9 @@ def test_sets_of_products_match_counting_every_set(spark):
     for s, r in got.items():
         assert r.support == pytest.approx(want[s] / 60)
         assert r.lift == pytest.approx(want[s] / 60 / math.prod(count[p,] / 60 for p in s))
+
+
+def test_sets_grow_by_one_item_inside_their_baskets(spark):
+    found = spark.createDataFrame([(b, [1, i]) for b in (7, 8) for i in (2, 3, 4)] + [(9, [1, 2]), (9, [1, 3]), (8, [2, 3])], "basket int, items array<int>")
+    got = {(r.basket, tuple(r["items"]), r.n) for r in demand.longer_sets(found, 3).collect()}
+    assert got == {(b, (1, 2, 3), 3) for b in (7, 8, 9)}
