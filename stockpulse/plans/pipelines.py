@@ -7,6 +7,7 @@ only ever see complete versions and a stopped run can simply be started again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -31,6 +32,8 @@ WAREHOUSE_TABLES = ("dim_supplier", "dim_customer", "dim_product", "fact_purchas
 SNAPSHOT_PARTITION = ("snapshot_year", "product_bucket")
 PRODUCT_BUCKETS = 16
 INTERVALS = "_intervals"
+# Snapshot rows that one task sorts and writes.
+TASK_ROWS = 2_000_000
 
 
 # Independent table writes are submitted as concurrent Spark jobs so the
@@ -175,16 +178,23 @@ def _cells(ledger: StockLedger) -> list[tuple[int, int]]:
     return [(y, b) for y in years for b in buckets]
 
 
+def _dealt(intervals: DataFrame) -> DataFrame:
+    """``intervals`` dealt by product, so that each task makes about ``TASK_ROWS`` snapshot rows of a single bucket."""
+    rows = intervals.agg(F.sum("days")).first()[0] or 0
+    tasks = PRODUCT_BUCKETS * math.ceil(max(rows, 1) / (PRODUCT_BUCKETS * TASK_ROWS))
+    return intervals.repartitionById(tasks, F.pmod(F.xxhash64("product_id"), F.lit(tasks)).cast("int"))
+
+
 def _publish_snapshot(ledger: StockLedger, location: str, commit: bool = True,
                       rows: DataFrame | None = None, cells: list[tuple[int, int]] | None = None,
                       keep: dict[str, str] | None = None) -> dict:
     """Write ledger rows by year and product bucket, with the interval form named in the same commit."""
     year, bucket = SNAPSHOT_PARTITION
-    snap = ledger.snapshot() if rows is None else rows
+    snap = ledger.expand(_dealt(ledger.intervals)) if rows is None else rows
     snap = snap.withColumn(year, F.year("snapshot_date")).withColumn(bucket, _bucket())
     cells = _cells(ledger) if cells is None else cells
     companion = tables.publish(stock_intervals(ledger), f"{location}/{INTERVALS}", commit=False)
-    record = tables.publish(snap.sortWithinPartitions(*SNAPSHOT_PARTITION, "snapshot_date", "product_id"),
+    record = tables.publish(snap.sortWithinPartitions(*SNAPSHOT_PARTITION, "product_id", "snapshot_date"),
                             location, partition_by=SNAPSHOT_PARTITION, values=cells, keep=keep, commit=False,
                             extra={"intervals": companion["parts"][""]})
     if commit:
@@ -223,30 +233,18 @@ def _stored_intervals(spark: SparkSession, location: str, commit: dict) -> DataF
 def first_changed_day(old_intervals: DataFrame, new_intervals: DataFrame) -> DataFrame:
     """Per product, the first day on which two ledgers (in interval form) differ.
 
-    Each side contributes an event where one of its intervals starts (with its
-    balances) and where its coverage ends (balance absent). Per product the
-    events are forward-filled in date order and compared; a product has at
-    most a few events per ledger day, so no window outgrows the calendar.
+    Balances change wherever an interval ends, so the ledgers part on the first
+    day where only one of them starts an interval, both start different ones,
+    or the shorter of two that began alike has ended.
     """
-    def events(iv: DataFrame, side: str) -> DataFrame:
-        val = F.struct(F.lit(True).alias("present"), F.col("cumulative_received_qty").alias("r"),
-                       F.col("cumulative_sold_qty").alias("s"))
-        gone = F.struct(F.lit(False).alias("present"), F.lit(None).cast("int").alias("r"),
-                        F.lit(None).cast("int").alias("s"))
-        starts = iv.select("product_id", F.col("valid_from").alias("t"), val.alias("v"), F.lit(1).alias("prio"))
-        ends = iv.select("product_id", F.date_add("valid_to", 1).alias("t"), gone.alias("v"), F.lit(0).alias("prio"))
-        return (starts.unionByName(ends).groupBy("product_id", "t")
-                .agg(F.max_by("v", "prio").alias(side)))
-
-    o, n = events(old_intervals, "old"), events(new_intervals, "new")
-    both = o.join(n, ["product_id", "t"], "full")
-    w = Window.partitionBy("product_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    filled = both.select("product_id", "t", F.last("old", ignorenulls=True).over(w).alias("old"),
-                         F.last("new", ignorenulls=True).over(w).alias("new"))
-    absent = F.struct(F.lit(False).alias("present"), F.lit(None).cast("int").alias("r"),
-                      F.lit(None).cast("int").alias("s"))
-    differs = ~F.coalesce(F.col("old"), absent).eqNullSafe(F.coalesce(F.col("new"), absent))
-    return filled.where(differs).groupBy("product_id").agg(F.min("t").alias("first_changed"))
+    balances = ("cumulative_received_qty", "cumulative_sold_qty")
+    both = old_intervals.select("product_id", "valid_from", "valid_to", *balances).unionByName(
+        new_intervals.select("product_id", "valid_from", "valid_to", *balances))
+    starts = both.groupBy("product_id", "valid_from").agg(F.count("*").alias("ledgers"), *(
+        f(c).alias(f"{f.__name__}_{c}") for c in ("valid_to", *balances) for f in (F.min, F.max)))
+    parted = F.expr(" or ".join(["ledgers = 1", *(f"min_{c} != max_{c}" for c in balances)]))
+    day = F.when(parted, F.col("valid_from")).when(F.expr("min_valid_to != max_valid_to"), F.date_add("min_valid_to", 1))
+    return starts.groupBy("product_id").agg(F.min(day).alias("first_changed")).where("first_changed is not null")
 
 
 def snapshot_refresh(ledger: StockLedger, location: str) -> DataFrame:
@@ -276,7 +274,7 @@ def snapshot_refresh(ledger: StockLedger, location: str) -> DataFrame:
     keep = {name: previous["parts"][name] for name in (tables.part_name(c) for c in cells if c not in set(redo))}
     starts = F.broadcast(spark.createDataFrame([(b, date(y, 1, 1)) for b, y in since.items()], "bucket int, start date"))
     late = ledger.intervals.join(starts, _bucket() == F.col("bucket")).where("valid_to >= start").drop("bucket", "start")
-    rows = (ledger.expand(late).join(starts, _bucket() == F.col("bucket")).where("snapshot_date >= start")
+    rows = (ledger.expand(_dealt(late)).join(starts, _bucket() == F.col("bucket")).where("snapshot_date >= start")
             .drop("bucket", "start"))
     _publish_snapshot(ledger, location, rows=rows, cells=redo, keep=keep)
     return tables.read_table(spark, location, _snapshot_schema(spark))

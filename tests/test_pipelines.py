@@ -243,3 +243,11 @@ def test_snapshot_without_products_is_empty(spark, scratch):
     from tests.helpers import raw_tables, receipt
     wh = Warehouse(spark, raw_tables(spark, raw_fact_receipt=[receipt(1, "A", "2016-01-01", 1)]))
     assert pipelines.snapshot_publish(wh.ledger, os.path.join(scratch, "s")).count() == 0
+
+
+def test_each_task_writes_few_snapshot_rows_of_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(pipelines, "TASK_ROWS", 20)
+    rows = spark.range(64).selectExpr("concat('P', id) as product_id", "10L as days")
+    dealt = pipelines._dealt(rows).withColumn("task", F.spark_partition_id()).withColumn("bucket", pipelines._bucket())
+    tasks = dealt.groupBy("task").agg(F.count_distinct("bucket").alias("buckets"), F.count("*").alias("products")).collect()
+    assert {t.buckets for t in tasks} == {1} and len(tasks) > pipelines.PRODUCT_BUCKETS and sum(t.products for t in tasks) == 64
