@@ -16,6 +16,7 @@ from decimal import Decimal
 
 import pytest
 
+from stockpulse.operators import ledger as ledgers
 from stockpulse.operators import stock
 from stockpulse.operators.ledger import stock_intervals
 from stockpulse.plans.warehouse import Warehouse
@@ -190,3 +191,11 @@ def test_overlapping_intervals_are_found(wh):
     broken = StockLedger(wh.ledger.grid, wh.ledger.intervals.unionByName(whole))
     assert {r.product_id for r in broken.overlapping().collect()} == {"C"}
     assert broken.overlapping().count() == 3
+
+
+def test_more_movements_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ledgers, "TASK_MOVEMENTS", 2)
+    wh = Warehouse(spark, raw_tables(spark, raw_dim_product=[product("A", "X")],
+                                     raw_fact_sales=[sale(i, "A", "2016-01-04", 1) for i in range(40)]))
+    assert ", 20), REPARTITION_BY_NUM" in wh.ledger.intervals._jdf.queryExecution().executedPlan().toString()
+    assert [(r.cum_out, r.days) for r in wh.ledger.intervals.collect()] == [(40, 1)]
