@@ -31,12 +31,13 @@ def customer_retention(sales: DataFrame, active_days: int = 365) -> DataFrame:
     spans = sales.groupBy("customer_id").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
     known = spans.join(F.broadcast(last_day)).where("first <= cut_off")
     lost = F.col("last") < F.col("cut_off")
-    times = known.groupBy(F.date_diff(F.when(lost, F.col("last")).otherwise(F.col("cut_off")), "first").alias("days")).agg(
+    times = known.groupBy(F.date_diff(F.when(lost, F.col("last")).otherwise(F.col("cut_off")), "first").alias("day_idx")).agg(
         F.count_if(lost).alias("lost"), F.count("*").alias("customers"))
     # From here on there is at most one row per calendar day.
-    risk = times.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("days")))).where("lost > 0")
-    shares = F.collect_list(1 - F.col("lost") / F.col("at_risk")).over(Window.orderBy("days"))
-    return risk.select("days", "at_risk", "lost", F.aggregate(shares, F.lit(1.0), lambda a, b: a * b).alias("retention"))
+    by_day = Window.orderBy("day_idx")
+    risk = times.withColumn("at_risk", F.sum("customers").over(by_day.rowsBetween(0, Window.unboundedFollowing))).where("lost > 0")
+    shares = F.collect_list(1 - F.col("lost") / F.col("at_risk")).over(by_day)
+    return risk.select(F.col("day_idx").alias("days"), "at_risk", "lost", F.aggregate(shares, F.lit(1.0), lambda a, b: a * b).alias("retention"))
 
 
 def customer_history(sales: DataFrame) -> DataFrame:
@@ -63,9 +64,10 @@ def running_rank(rows: DataFrame, order: Sequence[Column], value: str) -> DataFr
     Rows are dealt into ranges; only one total a range is added up in one place.
     """
     dealt = cut_lineage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    so_far = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = dealt.groupBy("_range").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum")).select(
-        "_range", F.coalesce(F.sum("_n").over(so_far), F.lit(0)).alias("_rank"), F.coalesce(F.sum("_sum").over(so_far), F.lit(0)).alias("_before"))
+    sizes = dealt.groupBy("_range").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
+    earlier_ranges = F.broadcast(sizes.withColumnRenamed("_range", "_of"))
+    ranges = sizes.select("_range").join(earlier_ranges, F.col("_of") < F.col("_range"), "left").groupBy("_range").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rank"), F.coalesce(F.sum("_sum"), F.lit(0)).alias("_before"))
     inside = Window.partitionBy("_range").orderBy(*order)
     earlier = F.coalesce(F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (dealt.join(F.broadcast(ranges), "_range").withColumn("rank", (F.row_number().over(inside) + F.col("_rank")).cast("bigint"))
