@@ -6,10 +6,12 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
+from stockpulse.llm import token_alignment
 from stockpulse.llm.token_alignment import align
 
 PARTS = [" ", "  ", "\n", "\t", "a", "bc", "é", "漢", "字", "🙂", "𝄞", ".", "'s", "12", "\xa0", "the ", "tion", "<|endoftext|>", "<s>", "\x00"]
@@ -85,3 +87,23 @@ def test_no_text(spark, files):
     rows = align(spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string").coalesce(1), *files).collect()
     assert [(r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum, r.groups) for r in rows] == [(0, 0, 0, 0, 0, "")] * 2
     assert align(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
+
+
+def test_tasks_encode_common_words_once_and_forget_rare_ones(files, monkeypatch):
+    known = token_alignment.Known(token_alignment._sides(*files))
+    encoded = []
+    monkeypatch.setattr(known, "add", lambda raw, keys, add=known.add: (encoded.append(set(raw)), add(raw, keys)))
+
+    def aligned(*texts):
+        found = token_alignment.Aligned(pa.array(texts, pa.large_string()), known)
+        return found.groups(), [x.tolist() for x in found.links()]
+
+    first = aligned("red blue red", "漢字 blue")
+    assert aligned("red blue red", "漢字 blue") == first
+    assert encoded == [{b" red", b" blue", " 漢字 blue".encode()}]
+    aligned("green")
+    monkeypatch.setattr(token_alignment, "KEPT", 20)
+    assert aligned("red blue red", "漢字 blue") == first
+    monkeypatch.setattr(token_alignment, "KEPT", 0)
+    assert aligned("red blue red", "漢字 blue") == first
+    assert encoded[1:] == [{b" green"}, encoded[0]]
