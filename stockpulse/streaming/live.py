@@ -6,10 +6,10 @@ file stream under the declared staging schema, in the order they arrive. A
 sales line is counted once per row_id and a receipt once per receipt_id
 however often it is delivered: the de-duplication is streaming state keyed
 by that id, kept in the checkpoint, so a restart from the checkpoint neither
-loses nor repeats a row. Aggregates run in update mode; each micro-batch's
-changed keys are upserted into a versioned table (:func:`tables.upsert`), and
-because an upsert writes totals rather than increments a replayed batch
-changes nothing.
+loses nor repeats a row. Aggregates run in update mode; changed keys are
+upserted into a versioned table (:func:`tables.upsert`), and because an upsert
+writes totals rather than increments a replayed batch changes nothing. A run
+over what has landed upserts once, at its end; a lasting one after every batch.
 
 Run with ``availableNow=True`` to process what has landed and stop, or
 without it to keep running with a processing-time trigger.
@@ -17,8 +17,12 @@ without it to keep running with a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockpulse.functions import trimmed
 from stockpulse.operators.loads import load_fact_purchase, load_fact_receipt, load_fact_sales
@@ -52,11 +56,54 @@ def _run(query_builder, checkpoint: str, available_now: bool, interval: str = "1
     return query
 
 
+def _merge_stored(spark: SparkSession, changes: str, schema: StructType, keys: list[str],
+                  merge: Callable[[DataFrame], None]) -> None:
+    """Merge the stored changes that no earlier call has merged, each key's newest row only."""
+    try:
+        stored = spark.read.schema(StructType([*schema.fields, StructField("_epoch", LongType())])).parquet(f"{changes}/batches")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    merged = tables.read_table(spark, f"{changes}/merged").first()[0] if tables.table_exists(spark, f"{changes}/merged") else None
+    if merged is not None:
+        stored = stored.where(F.col("_epoch") > merged)
+    last = stored.agg(F.max("_epoch")).first()[0]
+    if last is None and merged is not None:
+        return
+    merge(stored.groupBy(*keys).agg(*(F.max_by(c, "_epoch").alias(c) for c in schema.names if c not in keys)).select(*schema.names))
+    if last is not None:
+        tables.table_replace(spark.range(last, last + 1), f"{changes}/merged")
+
+
+def _merge_batches(stream: DataFrame, changes: str, keys: list[str], merge: Callable[[DataFrame], None],
+                   checkpoint: str, available_now: bool):
+    """Run ``stream`` in update mode and ``merge`` its changed rows, one per ``keys``, into stored tables.
+
+    A merge rewrites every folder that it touches. A run over what has landed
+    therefore only stores each batch's rows under ``changes`` and merges them
+    all at its end, so its cost doesn't grow with batches times table size. The
+    next run merges what a stopped one has left.
+    """
+    spark, schema = stream.sparkSession, stream.schema
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        # A batch that is run again adds the same totals.
+        batch.write.mode("append").parquet(f"{changes}/batches/_epoch={epoch}")
+
+    if not available_now:
+        _merge_stored(spark, changes, schema, keys, merge)
+    query = _run(stream.writeStream.outputMode("update").foreachBatch(store if available_now else lambda batch, _: merge(batch)),
+                 checkpoint, available_now)
+    if available_now:
+        _merge_stored(spark, changes, schema, keys, merge)
+    return query
+
+
 def _upsert_batches(stream: DataFrame, location: str, keys: list[str], checkpoint: str, available_now: bool,
                     folder: Column | None = None):
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        tables.upsert(batch, location, keys, folder)
-    return _run(stream.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+    return _merge_batches(stream, f"{location}/_changes", keys, lambda rows: tables.upsert(rows, location, keys, folder),
+                          checkpoint, available_now)
 
 
 # ---- ingest ---------------------------------------------------------------
@@ -176,7 +223,7 @@ def overdue_purchases(spark: SparkSession, purchases_landing: str, receipts_land
     states = orders.unionByName(arrivals, allowMissingColumns=True).groupBy("purchase_order_id").agg(
         F.max("placed").alias("placed"), F.max("received").alias("received"), F.max("day").alias("day"))
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
+    def merge(batch: DataFrame) -> None:
         batch = batch.persist()  # read twice, and each reading would run the stateful plan
         tables.upsert(batch.select("purchase_order_id", "placed.*", "received"), f"{out}/waiting", ["purchase_order_id"],
                       tables.by_neighbours("purchase_order_id"),
@@ -187,7 +234,7 @@ def overdue_purchases(spark: SparkSession, purchases_landing: str, receipts_land
         tables.table_replace(days.agg(F.max("day").alias("day")), f"{out}/today")
         batch.unpersist()
 
-    return _run(states.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+    return _merge_batches(states, f"{out}/_changes", ["purchase_order_id"], merge, checkpoint, available_now)
 
 
 def read_overdue(spark: SparkSession, out: str) -> DataFrame:

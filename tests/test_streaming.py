@@ -8,6 +8,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from stockpulse.schemas import RAW_SCHEMAS
 from stockpulse.streaming import live
 from tests.helpers import receipt, sale
@@ -61,6 +63,32 @@ def test_on_hand_and_daily_movements(spark, scratch):
     assert daily == {(1, "A"): (10, 0), (2, "A"): (0, 3), (2, "B"): (0, 0), (5, "C"): (0, 0)}
 
 
+def test_a_run_rewrites_the_table_once_and_merges_what_a_stopped_run_left(spark, scratch, monkeypatch):
+    sales, receipts, out, ck = (os.path.join(scratch, p) for p in ("s", "r", "out", "ck"))
+    upsert, calls = live.tables.upsert, []
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    def run():
+        live.daily_movements(spark, sales, receipts, out, ck, files_per_batch=1)
+
+    for i in range(1, 4):
+        _land(spark, sales, "raw_fact_sales", f"d{i}", [sale(i, "A", "2016-01-02", i)])
+    _land(spark, receipts, "raw_fact_receipt", "d1", [receipt(1, "A", "2016-01-01", 10)])
+    monkeypatch.setattr(live.tables, "upsert", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    monkeypatch.setattr(live.tables, "upsert", lambda *args: calls.append(1) or upsert(*args))
+    for i in range(4, 6):
+        _land(spark, sales, "raw_fact_sales", f"d{i}", [sale(i, "B", "2016-01-02", i)])
+    run()
+    run()
+    assert len(calls) == 1
+    got = {(r.movement_date.day, r.product_id): (r.qty_in, r.qty_out) for r in live.read_stream_table(spark, out).collect()}
+    assert got == {(1, "A"): (10, 0), (2, "A"): (0, 6), (2, "B"): (0, 9)}
+
+
 def test_revenue_by_day_and_category_keeps_null_groups(spark, scratch):
     sales = os.path.join(scratch, "s")
     rows = [sale(1, "A", "2016-01-02", 1, amount="$1,000.50"), sale(2, "A", "2016-01-02", 2, amount=None),
