@@ -166,11 +166,11 @@ def negative_stock_days(spark: SparkSession, sales_landing: str, receipts_landin
                         checkpoint: str, files_per_batch: int | None = None, available_now: bool = True):
     """Keep an alert table of product movement days that end with a negative balance.
 
-    Daily totals are kept at ``out + '/_daily'``. Each batch recomputes the
+    Daily totals are kept at ``out + '/_daily'``. Each merge recomputes the
     balances of the products it touched (a running sum over that product's
     movement days, bounded by the calendar) and stores the negative ones, so a
     late receipt retracts alerts and a late sale adds them. Both tables lie in
-    folders by product; a batch reads and writes those of its products.
+    folders by product; a merge reads and writes those of its products.
     """
     daily_loc, alerts_loc = f"{out}/_daily", f"{out}/alerts"
     by_product = F.pmod(F.xxhash64("product_id"), F.lit(16))
@@ -179,7 +179,7 @@ def negative_stock_days(spark: SparkSession, sales_landing: str, receipts_landin
              .groupBy("product_id", "movement_date")
              .agg(F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out")))
 
-    def apply(batch: DataFrame, _epoch: int) -> None:
+    def merge(batch: DataFrame) -> None:
         batch = batch.persist()  # read twice, and each reading would run the stateful plan
         stored = tables.upsert(batch, daily_loc, ["product_id", "movement_date"], by_product)
         near = stored | {"parts": {name: stored["parts"][name] for name in stored["changed"]}}
@@ -189,7 +189,7 @@ def negative_stock_days(spark: SparkSession, sales_landing: str, receipts_landin
         tables.upsert(balances, alerts_loc, ["product_id", "movement_date"], by_product, only="balance < 0")
         batch.unpersist()
 
-    return _run(daily.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+    return _merge_batches(daily, f"{out}/_changes", ["product_id", "movement_date"], merge, checkpoint, available_now)
 
 
 def sales_by_day_category(spark: SparkSession, sales_landing: str, out: str, checkpoint: str,
