@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from stockpulse.operators import explore, quality, sales, stock
 from stockpulse.operators.ledger import StockLedger, grid_days, stock_intervals
-from stockpulse.operators.loads import load_fact_receipt, load_fact_sales
+from stockpulse.operators.loads import distinct_rows, load_fact_receipt, load_fact_sales
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_SCHEMAS, RAW_TABLES
 from stockpulse.session import default_location
@@ -126,7 +126,7 @@ def warehouse_build(spark: SparkSession, raw: Mapping[str, DataFrame], out: str)
     is committed, so unparseable money or dates fail the build with the
     previous warehouse still current. Returns the published row counts.
     """
-    wh = Warehouse(spark, {t: df.dropDuplicates() for t, df in raw.items()})
+    wh = Warehouse(spark, {t: distinct_rows(df) for t, df in raw.items()})
     pending = _publish_all({
         "dim_supplier": wh.dim_supplier, "dim_customer": wh.dim_customer, "dim_product": wh.dim_product,
         "fact_purchase": wh.fact_purchase, "fact_receipt": wh.receipts_keyed, "fact_sales": wh.sales_keyed,
