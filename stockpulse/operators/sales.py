@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.operators.loads import once
 from stockpulse.schemas import SUM_MONEY
 
 
 def distinct_lines(sales: DataFrame, *columns: str) -> DataFrame:
     """Sales lines with exact repeats collapsed, reading only ``columns``."""
-    return sales.select("row_id", *columns).dropDuplicates()
+    return once(sales, "row_id", *columns)
 
 
 def _revenue(df: DataFrame, key: str) -> DataFrame:
@@ -64,12 +65,12 @@ def sales_by_year_category(sales: DataFrame, dates: DataFrame, products: DataFra
     Lines whose order date is not in the calendar, or whose product id (as
     stored) is not in the dimension, drop out.
     """
-    # Sum per day and product first: the product join then sees at most one
-    # row per product and day, however many lines a hot product carries.
-    per_day = distinct_lines(sales, "order_date", "product_id", "sales").groupBy("order_date", "product_id").agg(
-        F.sum("sales").alias("sales"))
+    # Sum per year and product first: the product join then sees at most one
+    # row per product and year, however many lines a hot product carries.
     cal = F.broadcast(dates.select(F.col("full_date").alias("order_date"), "year_num"))
-    joined = per_day.join(cal, "order_date").join(products.select("product_id", "category"), "product_id")
+    per_year = distinct_lines(sales, "order_date", "product_id", "sales").join(cal, "order_date").groupBy(
+        "year_num", "product_id").agg(F.sum("sales").alias("sales"))
+    joined = per_year.join(products.select("product_id", "category"), "product_id")
     out = joined.groupBy("year_num", "category").agg(F.sum("sales").cast(SUM_MONEY).alias("total_sales"))
     return out.select(F.col("year_num").cast("int"), "category", "total_sales").orderBy(
         "year_num", F.col("total_sales").desc_nulls_first(), F.col("category").asc_nulls_last())

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from stockpulse.operators import explore, quality, sales, stock
 from stockpulse.operators.ledger import StockLedger, grid_days, stock_intervals
-from stockpulse.operators.loads import distinct_rows, load_fact_receipt, load_fact_sales
+from stockpulse.operators.loads import distinct_rows, load_fact_receipt, load_fact_sales, with_repeats_marked
 from stockpulse.plans.warehouse import Warehouse
 from stockpulse.schemas import RAW_SCHEMAS, RAW_TABLES
 from stockpulse.session import default_location
@@ -161,8 +161,14 @@ class _WrittenWarehouse(Warehouse):
         self._written = dict(written)
 
     dim_product = property(lambda self: self._written["dim_product"])
-    fact_receipt = property(lambda self: self._written["fact_receipt"])
-    fact_sales = property(lambda self: self._written["fact_sales"])
+
+    @cached_property
+    def fact_receipt(self) -> DataFrame:
+        return with_repeats_marked(self._written["fact_receipt"], "receipt_id")
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return with_repeats_marked(self._written["fact_sales"], "row_id")
 
 
 # ---- snapshot publish and refresh ------------------------------------------
@@ -313,22 +319,24 @@ def kpi_worksheet(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
     """
     wh = PublishedWarehouse(spark, warehouse)
     by_year = stock.stockout_days_by_year(wh.ledger, wh.dim_product)
+    lines = with_repeats_marked(wh.fact_sales, "row_id")
+    receipts = with_repeats_marked(wh.fact_receipt, "receipt_id")
     reports = {
-        "sales_by_customer": sales.sales_by_customer(wh.fact_sales),
-        "sales_by_segment": sales.sales_by_segment(wh.fact_sales, wh.dim_customer),
-        "sales_by_region": sales.sales_by_region(wh.fact_sales),
-        "sales_by_category": sales.sales_by_category(wh.fact_sales),
+        "sales_by_customer": sales.sales_by_customer(lines),
+        "sales_by_segment": sales.sales_by_segment(lines, wh.dim_customer),
+        "sales_by_region": sales.sales_by_region(lines),
+        "sales_by_category": sales.sales_by_category(lines),
         "products_per_category": sales.products_per_category(wh.dim_product),
-        "sales_by_year_category": sales.sales_by_year_category(wh.fact_sales, wh.calendar_extended,
+        "sales_by_year_category": sales.sales_by_year_category(lines, wh.calendar_extended,
                                                                wh.dim_product),
-        "on_hand_by_product": stock.on_hand_by_product(wh.dim_product, wh.fact_receipt, wh.fact_sales),
+        "on_hand_by_product": stock.on_hand_by_product(wh.dim_product, receipts, lines),
         "year_end_inventory": stock.year_end_inventory(wh.ledger, wh.dim_product),
         "stockout_days": stock.stockout_days(wh.ledger, wh.dim_product),
         "avg_stockout_days": stock.avg_stockout_days(wh.ledger, wh.dim_product),
         "avg_stockout_by_year": stock.avg_stockout_by_year(by_year),
         "avg_stockout_by_category_year": stock.avg_stockout_by_category_year(by_year),
         "chronic_stockouts": stock.chronic_stockouts(by_year),
-        "days_of_inventory": stock.days_of_inventory(wh.ledger, wh.fact_sales, wh.dim_product),
+        "days_of_inventory": stock.days_of_inventory(wh.ledger, lines, wh.dim_product),
         "inventory_turnover": stock.inventory_turnover(wh.ledger),
     }
     pending = _publish_all(reports, out)

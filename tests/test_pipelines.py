@@ -184,6 +184,19 @@ def test_reporting_run_matches_direct_reports(spark, data_dir, raw, scratch):
         assert row_multiset(tuple(r) for r in stored.collect()) == row_multiset(tuple(r) for r in direct.collect())
 
 
+def test_reports_do_not_compare_lines_that_are_stored_once(spark, raw, scratch, monkeypatch):
+    warehouse, plans, publish_all = os.path.join(scratch, "wh"), {}, pipelines._publish_all
+    pipelines.warehouse_build(spark, raw, warehouse)
+
+    def watched(frames, out):
+        plans.update({name: df._jdf.queryExecution().optimizedPlan().toString() for name, df in frames.items()})
+        return publish_all(frames, out)
+
+    monkeypatch.setattr(pipelines, "_publish_all", watched)
+    pipelines.kpi_worksheet(spark, warehouse, os.path.join(scratch, "reports"))
+    assert len(plans) == 15 and not [name for name, plan in plans.items() if "Aggregate [row_id#" in plan]
+
+
 def test_refresh_of_a_snapshot_stored_without_intervals(spark, raw, scratch):
     """A snapshot written by other means is compared through its dense rows."""
     loc = os.path.join(scratch, "snapshot")
